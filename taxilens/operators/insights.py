@@ -23,7 +23,7 @@ def top_zones(pickups: DataFrame, dropoffs: DataFrame, k: int = 10) -> DataFrame
     """The ``k`` busiest pickup and drop-off zones, one row per side and zone with its rank."""
 
     def side(df: DataFrame, name: str, key: str, count_col: str) -> DataFrame:
-        w = Window.orderBy(F.desc(count_col), F.asc(key))
+        w = Window.partitionBy("side").orderBy(F.desc("trip_count"), F.asc("location_id"))
         return (
             ranked(df, count_col, [key], k)
             .select(
@@ -31,7 +31,7 @@ def top_zones(pickups: DataFrame, dropoffs: DataFrame, k: int = 10) -> DataFrame
                 F.col(key).alias("location_id"),
                 F.col(count_col).alias("trip_count"),
             )
-            .withColumn("rank", F.row_number().over(w.partitionBy("side")).cast("int"))
+            .withColumn("rank", F.row_number().over(w).cast("int"))
         )
 
     return side(pickups, "pickup", "PULocationID", "pickup_count").unionByName(

@@ -223,7 +223,7 @@ def hot_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.hot_routes(_strict(spark, data_dir))
 
 
-HOT_ROUTES_SQL = STRICT_CTE + """
+HOT_ROUTES_SELECT = """
 SELECT PULocationID, DOLocationID, count(*) AS trip_count,
   avg(trip_distance) AS avg_distance, avg(total_amount) AS avg_fare,
   avg(trip_duration_minutes) AS avg_duration, avg(tip_amount) AS avg_tip,
@@ -231,6 +231,7 @@ SELECT PULocationID, DOLocationID, count(*) AS trip_count,
 FROM strict GROUP BY PULocationID, DOLocationID HAVING count(*) > 5
 ORDER BY trip_count DESC, PULocationID, DOLocationID LIMIT 100
 """
+HOT_ROUTES_SQL = STRICT_CTE + HOT_ROUTES_SELECT
 
 
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,11 +239,12 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.pickup_hotspots(_strict(spark, data_dir))
 
 
-PICKUP_HOTSPOTS_SQL = STRICT_CTE + """
+PICKUP_HOTSPOTS_SELECT = """
 SELECT PULocationID, count(*) AS pickup_count, avg(total_amount) AS avg_fare,
   avg(trip_distance) AS avg_distance, avg(trip_duration_minutes) AS avg_duration
 FROM strict GROUP BY PULocationID ORDER BY pickup_count DESC, PULocationID LIMIT 50
 """
+PICKUP_HOTSPOTS_SQL = STRICT_CTE + PICKUP_HOTSPOTS_SELECT
 
 
 def dropoff_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,10 +252,11 @@ def dropoff_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.dropoff_hotspots(_strict(spark, data_dir))
 
 
-DROPOFF_HOTSPOTS_SQL = STRICT_CTE + """
+DROPOFF_HOTSPOTS_SELECT = """
 SELECT DOLocationID, count(*) AS dropoff_count, avg(total_amount) AS avg_fare
 FROM strict GROUP BY DOLocationID ORDER BY dropoff_count DESC, DOLocationID LIMIT 50
 """
+DROPOFF_HOTSPOTS_SQL = STRICT_CTE + DROPOFF_HOTSPOTS_SELECT
 
 
 def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,11 +264,12 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.hourly_traffic(_strict(spark, data_dir))
 
 
-HOURLY_TRAFFIC_SQL = STRICT_CTE + """
+HOURLY_TRAFFIC_SELECT = """
 SELECT pickup_hour, count(*) AS trip_count, avg(total_amount) AS avg_fare, avg(trip_distance) AS avg_distance,
   avg(tip_percentage) AS avg_tip_percentage
 FROM strict GROUP BY pickup_hour ORDER BY pickup_hour
 """
+HOURLY_TRAFFIC_SQL = STRICT_CTE + HOURLY_TRAFFIC_SELECT
 
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,10 +277,11 @@ def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.daily_traffic(_strict(spark, data_dir))
 
 
-DAILY_TRAFFIC_SQL = STRICT_CTE + """
+DAILY_TRAFFIC_SELECT = """
 SELECT pickup_dayofweek, count(*) AS trip_count, avg(total_amount) AS avg_fare, avg(tip_amount) AS avg_tip
 FROM strict GROUP BY pickup_dayofweek ORDER BY pickup_dayofweek
 """
+DAILY_TRAFFIC_SQL = STRICT_CTE + DAILY_TRAFFIC_SELECT
 
 
 def passenger_stats(spark: SparkSession, data_dir: str) -> DataFrame:
