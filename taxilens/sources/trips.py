@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import fnmatch
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,14 +38,18 @@ def _cast_to(col: Column, source: T.DataType, target: T.DataType) -> Column:
     return col.try_cast(target)
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns in order and types; absent ones are NULL, extra ones dropped."""
+def conform(df: DataFrame, schema: T.StructType, fill_missing: bool = True) -> DataFrame:
+    """Select ``schema``'s columns in order and types; extra columns are dropped.
+
+    Absent columns are NULL, or left out when ``fill_missing`` is false (for
+    jobs that skip work whose input columns are absent).
+    """
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         if field.name in present:
             cols.append(_cast_to(F.col(f"`{field.name}`"), present[field.name], field.dataType).alias(field.name))
-        else:
+        elif fill_missing:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
@@ -139,6 +142,27 @@ def read_zones(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
     return conform(spark.read.parquet(*_paths(path)), ZONE_SCHEMA)
 
 
-def matches(name: str, pattern: str) -> bool:
-    """Whether a file name matches a glob pattern, as the folder scan uses it."""
-    return fnmatch.fnmatch(name, pattern)
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """Read one table by suffix: Parquet, or headed CSV with inferred types."""
+    if path.rstrip("/").lower().endswith(".csv"):
+        return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+    return spark.read.parquet(path)
+
+
+def scan_zones(spark: SparkSession, candidates: Iterable[str]) -> DataFrame:
+    """The first readable, non-empty zone file among ``candidates``, as stored.
+
+    Candidates are tried in order; one that is missing, unreadable or empty
+    is passed over. When none qualifies the scan fails - zones are never
+    made up.
+    """
+    problems = []
+    for path in candidates:
+        try:
+            df = read_any(spark, path)
+            if not df.isEmpty():
+                return df
+            problems.append(f"{path}: empty")
+        except Exception as exc:  # a missing or corrupt candidate is skipped
+            problems.append(f"{path}: {type(exc).__name__}")
+    raise FileNotFoundError("no readable zone file: " + "; ".join(problems))
