@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens.operators import clustering, enrich, fares, insights, quality, summaries, zones
-from taxilens.operators.cleaning import clean, cleaning_audit
+from taxilens.operators.cleaning import clean, cleaning_audit, with_failure_reason
 from taxilens.operators.reporting import result_report, table_counts
 from taxilens.plans import tables
-from taxilens.schema import EXTRACT_SCHEMA
+from taxilens.schema import EXTRACT_SCHEMA, TRIP_COLUMNS
 from taxilens.session import run_folder
 from taxilens.sources.folders import list_entries
 from taxilens.sources.sinks import write_csv, write_json, write_parquet
@@ -291,6 +291,33 @@ def score_fares(spark: SparkSession, rides: DataFrame, model_dir: str, output: s
     return spark.read.parquet(output)
 
 
+def quarantine_trips(spark: SparkSession, trips: DataFrame, output: str) -> DataFrame:
+    """Split trips by the strict rules into a clean table and a quarantine folder.
+
+    One pass over the input: each row gets the first rule it fails (or none)
+    and the rows are written once, partitioned by ``status``:
+    ``<output>/trips/status=clean`` holds the strictly cleaned trips and
+    ``status=quarantine`` the failing ones with their ``reason``. Counts per
+    reason go to ``<output>/reason_counts.json``. Returns the quarantined rows
+    (the 18 trip columns and ``reason``).
+    """
+    labelled = with_failure_reason(trips, "strict").withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+    write_parquet(labelled, f"{output}/trips", partition_by=["status"])
+    written = spark.read.parquet(f"{output}/trips")
+    quarantined = written.where(F.col("status") == "quarantine").select(*TRIP_COLUMNS, "reason")
+    counts = quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("trip_count")).orderBy("reason")
+    write_json(counts, f"{output}/reason_counts.json")
+    return quarantined
+
+
+def clean_table(spark: SparkSession, output: str) -> DataFrame:
+    """The clean side written by :func:`quarantine_trips`."""
+    written = spark.read.parquet(f"{output}/trips")
+    return written.where(F.col("status") == "clean").drop("status", "reason")
+
+
 # ---- runs over a data folder ---------------------------------------------
 
 TRIP_FILES = "yellow_trips*.parquet"
@@ -388,3 +415,41 @@ def fare_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     rides = tables.rides(spark, data_dir)
     train_fare_model(spark, rides, model_dir)
     return score_fares(spark, rides, model_dir, model_dir + "/predictions.parquet")
+
+
+def quarantine_invalid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips failing the strict rules, each with the first rule it fails."""
+    return quarantine_trips(spark, tables.trips(spark, data_dir), run_folder(spark, "quarantine"))
+
+QUARANTINE_INVALID_TRIPS_SQL = """
+WITH timed AS (
+  SELECT *,
+    (floor(epoch_us(tpep_dropoff_datetime) / 1000000.0) - floor(epoch_us(tpep_pickup_datetime) / 1000000.0)) / 60.0
+      AS trip_duration_minutes
+  FROM yellow_trips
+), enriched AS (
+  SELECT *,
+    CASE WHEN trip_duration_minutes > 0 THEN trip_distance / (trip_duration_minutes / 60.0) ELSE 0.0 END AS speed_mph,
+    CASE WHEN fare_amount > 0 AND NOT isnan(fare_amount) THEN tip_amount / fare_amount * 100.0 ELSE 0.0 END
+      AS tip_percentage
+  FROM timed
+), labelled AS (
+  SELECT *, CASE
+    WHEN NOT coalesce(PULocationID IS NOT NULL AND DOLocationID IS NOT NULL, false) THEN 'missing_zone'
+    WHEN NOT coalesce(total_amount > 0 AND total_amount < 1000 AND NOT isnan(total_amount), false) THEN 'bad_total'
+    WHEN NOT coalesce(tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL, false)
+      THEN 'missing_time'
+    WHEN NOT coalesce(trip_distance > 0 AND trip_distance < 100 AND NOT isnan(trip_distance), false)
+      THEN 'bad_distance'
+    WHEN NOT coalesce(passenger_count > 0 AND passenger_count <= 6, false) THEN 'bad_passengers'
+    WHEN NOT coalesce(trip_duration_minutes > 0 AND trip_duration_minutes < 180, false) THEN 'bad_duration'
+    WHEN NOT coalesce(speed_mph < 100 AND NOT isnan(speed_mph), false) THEN 'bad_speed'
+    WHEN NOT coalesce(tip_percentage < 100 AND NOT isnan(tip_percentage), false) THEN 'bad_tip'
+  END AS reason
+  FROM enriched
+)
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, PULocationID,
+  DOLocationID, RatecodeID, store_and_fwd_flag, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+  improvement_surcharge, total_amount, congestion_surcharge, reason
+FROM labelled WHERE reason IS NOT NULL
+"""
