@@ -18,3 +18,24 @@ def list_entries(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(path):
         raise FileNotFoundError(folder)
     return sorted(status.getPath().getName() for status in fs.listStatus(path))
+
+
+def glob_entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Full paths of the entries (files or folders) directly in ``folder`` matching ``pattern``.
+
+    Names starting with ``_`` or ``.`` (commit markers, checksums) are left
+    out, as Spark's own readers do.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(conf)
+    if not fs.exists(base):
+        raise FileNotFoundError(folder)
+    matches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, pattern)) or []
+    names = []
+    for status in matches:
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            names.append(status.getPath().toString())
+    return sorted(names)

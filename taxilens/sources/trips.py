@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens.functions.timeparse import parse_trip_time
+from taxilens.sources.folders import glob_entries
 from taxilens.schema import EXTRACT_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
 SUPPORTED_SUFFIXES = (".parquet", ".csv")
@@ -75,28 +76,15 @@ def _read_csv_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "false").csv(paths)
 
 
-def list_matching_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Paths of the files directly in ``folder`` whose names match ``pattern``.
-
-    The listing runs through Spark's file source, so it works for any URI
-    scheme the cluster can read; only the file names reach the driver.
-    """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .load(folder)
-        .select("path")
-    )
-    return sorted(r.path for r in listing.collect())
-
-
 def scan_trip_folder(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Every trip file in ``folder`` matching ``pattern``, stacked by column name.
 
     Parquet and CSV are chosen by suffix; any other suffix fails the scan, as
-    does a pattern that matches nothing. All matching files are read.
+    does a pattern that matches nothing. All matching files are read; an
+    entry may also be a folder of part files, as Spark writers produce.
+    Only the entry names reach the driver; the rows are read by the tasks.
     """
-    files = list_matching_files(spark, folder, pattern)
+    files = glob_entries(spark, folder, pattern)
     if not files:
         raise FileNotFoundError(f"no file in {folder} matches {pattern!r}")
     unsupported = [p for p in files if not p.lower().endswith(SUPPORTED_SUFFIXES)]
@@ -105,6 +93,7 @@ def scan_trip_folder(spark: SparkSession, folder: str, pattern: str = "*.parquet
     parts = []
     parquet = [p for p in files if p.lower().endswith(".parquet")]
     csv = [p for p in files if p.lower().endswith(".csv")]
+    # CSV text is read by header name, never positionally.
     if parquet:
         parts.append(scan_trip_parquet(spark, parquet))
     if csv:
