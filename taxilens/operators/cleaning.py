@@ -70,9 +70,12 @@ def rules_for(profile: str, columns: list[str] | None = None) -> list[Rule]:
 
 
 def _all_of(rules: list[Rule]) -> Column:
-    keep = F.lit(True)
+    # A plain conjunction: a filter treats NULL as false already, and leaving
+    # the comparisons bare lets Catalyst push them into the Parquet scan
+    # (row-group skipping on min/max statistics).
+    keep = None
     for _, predicate in rules:
-        keep = keep & F.coalesce(predicate, F.lit(False))
+        keep = predicate if keep is None else keep & predicate
     return keep
 
 
@@ -126,7 +129,7 @@ def cleaning_audit(df: DataFrame, profile: str = "strict") -> DataFrame:
     keep = keep_predicate(prepared, profile)
     counts = prepared.agg(
         F.count(F.lit(1)).alias("rows_before"),
-        F.count_if(keep).alias("rows_after"),
+        F.count_if(F.coalesce(keep, F.lit(False))).alias("rows_after"),
     )
     removed = F.col("rows_before") - F.col("rows_after")
     return counts.select(
