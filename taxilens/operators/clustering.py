@@ -2,11 +2,13 @@
 
 The features are standardised with one global aggregate (a mean and a sample
 standard deviation per component; the six numbers come back to the driver).
-MLlib's k-means finds the centres, then exact Lloyd steps - each one a single
-pass whose shuffle carries k partial sums per task - run until the
-assignment no longer changes, so every trip ends at its nearest cluster mean
-and every cluster mean is the mean of its members. Clusters are numbered by
-ascending mean total.
+MLlib's k-means|| seeds the centres from a uniform sample of bounded size
+(all rows when there are fewer), then exact Lloyd steps over every row -
+each one a single pass whose shuffle carries k partial sums per task - run
+until the assignment no longer changes. So every trip ends at its nearest
+cluster mean and every cluster mean is the mean of all its members, while
+the number of full passes stays small however large the input. Clusters are
+numbered by ascending mean total.
 """
 
 from __future__ import annotations
@@ -28,12 +30,17 @@ def assemble_features(trips: DataFrame, keep: list[str] | None = None) -> DataFr
 
 def feature_moments(features: DataFrame, width: int = len(FEATURES)) -> list[tuple[float, float]]:
     """Per-component (mean, sample standard deviation) over all rows."""
-    aggs = []
+    return feature_stats(features, width)[0]
+
+
+def feature_stats(features: DataFrame, width: int = len(FEATURES)) -> tuple[list[tuple[float, float]], int]:
+    """Per-component (mean, sample standard deviation) and the row count, in one pass."""
+    aggs = [F.count(F.lit(1)).alias("n")]
     for j in range(width):
         x = F.col("features")[j]
         aggs += [F.avg(x).alias(f"m{j}"), F.stddev_samp(x).alias(f"s{j}")]
     row = features.agg(*aggs).first()
-    return [(row[f"m{j}"], row[f"s{j}"]) for j in range(width)]
+    return [(row[f"m{j}"], row[f"s{j}"]) for j in range(width)], row["n"]
 
 
 def scale_features(features: DataFrame, moments: list[tuple[float, float]] | None = None) -> DataFrame:
@@ -67,39 +74,66 @@ def assign_clusters(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
     return scaled.withColumn("prediction", nearest_centre("scaled_features", centres))
 
 
-def _cluster_means(assigned: DataFrame, k: int, width: int) -> tuple[list[list[float] | None], list[int]]:
+def _cluster_means(assigned: DataFrame, k: int, width: int):
     aggs = [F.avg(F.col("scaled_features")[j]).alias(f"c{j}") for j in range(width)]
-    rows = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"), *aggs).collect()
+    total = F.avg(F.col("features")[width - 1]).alias("total")
+    rows = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"), total, *aggs).collect()
     means: list[list[float] | None] = [None] * k
     sizes = [0] * k
+    totals: list[float | None] = [None] * k
     for r in rows:
         means[r["prediction"]] = [r[f"c{j}"] for j in range(width)]
         sizes[r["prediction"]] = r["n"]
-    return means, sizes
+        totals[r["prediction"]] = r["total"]
+    return means, sizes, totals
 
 
-def refine_centres(scaled: DataFrame, centres: list[list[float]], max_steps: int = 100,
-                   tol: float = 1e-12) -> list[list[float]]:
-    """Exact Lloyd steps from ``centres`` until assignments and means stop changing."""
+def refine(scaled: DataFrame, centres: list[list[float]], max_steps: int = 100, tol: float = 1e-12):
+    """Exact Lloyd steps from ``centres`` until assignments and means stop changing.
+
+    Returns the centres and, per cluster, the mean of the last feature (the
+    total) over the members of the final assignment.
+    """
     k, width = len(centres), len(centres[0])
     previous_sizes = None
+    totals: list[float | None] = [None] * k
     for _ in range(max_steps):
-        means, sizes = _cluster_means(assign_clusters(scaled, centres), k, width)
+        means, sizes, totals = _cluster_means(assign_clusters(scaled, centres), k, width)
         updated = [m if m is not None else c for m, c in zip(means, centres)]
         shift = max(abs(a - b) for new, old in zip(updated, centres) for a, b in zip(new, old))
         centres = updated
         if shift <= tol or (sizes == previous_sizes and shift <= 1e-9):
             break
         previous_sizes = sizes
-    return centres
+    return centres, totals
 
 
-def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 50) -> list[list[float]]:
-    """k-means centres in scaled space: MLlib's k-means|| fit, then exact Lloyd refinement."""
-    vectors = scaled.select(array_to_vector("scaled_features").alias("v"))
+def refine_centres(scaled: DataFrame, centres: list[list[float]], max_steps: int = 100,
+                   tol: float = 1e-12) -> list[list[float]]:
+    """Exact Lloyd steps from ``centres`` until assignments and means stop changing."""
+    return refine(scaled, centres, max_steps, tol)[0]
+
+
+# Rows of the uniform sample the initial k-means fit sees at most.
+SEED_SAMPLE_ROWS = 500_000
+
+
+def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 50,
+                rows: int | None = None) -> list[list[float]]:
+    """k-means centres in scaled space: MLlib's k-means|| on a bounded sample, then exact Lloyd refinement on all rows."""
+    return fit(scaled, k, seed, max_iter, rows)[0]
+
+
+def fit(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 50, rows: int | None = None):
+    """Centres and per-cluster mean totals of the k-means fit (see :func:`fit_centres`)."""
+    rows = scaled.count() if rows is None else rows
+    seeding = scaled
+    if rows > SEED_SAMPLE_ROWS:
+        seeding = scaled.sample(withReplacement=False, fraction=SEED_SAMPLE_ROWS / rows, seed=seed)
+    vectors = seeding.select(array_to_vector("scaled_features").alias("v"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="v", predictionCol="p").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    return refine_centres(scaled, centres)
+    return refine(scaled, centres)
 
 
 def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str] | None = None) -> DataFrame:
@@ -111,18 +145,13 @@ def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str]
     """
     keep = [c for c in (keep or []) if c not in FEATURES]
     features = assemble_features(trips, keep)
-    moments = feature_moments(features)
+    moments, rows = feature_stats(features)
     scaled = scale_features(features, moments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = fit_centres(scaled, k, seed)
-        assigned = assign_clusters(scaled, centres)
-        order = (
-            assigned.groupBy("prediction").agg(F.avg(F.col("features")[2]).alias("mean_total")).collect()
-        )
-        ranking = sorted(order, key=lambda r: (r["mean_total"] is None, r["mean_total"], r["prediction"]))
-        relabel = {r["prediction"]: i for i, r in enumerate(ranking)}
-        ordered = [centres[old] for old, _ in sorted(relabel.items(), key=lambda kv: kv[1])]
-        ordered += [c for i, c in enumerate(centres) if i not in relabel]
+        centres, totals = fit(scaled, k, seed, rows=rows)
+        # Number clusters by ascending mean total; empty clusters go last.
+        ranking = sorted(range(len(centres)), key=lambda i: (totals[i] is None, totals[i] or 0.0, i))
+        ordered = [centres[i] for i in ranking]
         # The returned plan re-derives the scaled rows from the input, so it
         # stays valid after the cache is released and survives lost executors.
         final = assign_clusters(scale_features(features, moments), ordered)

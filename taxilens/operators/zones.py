@@ -264,7 +264,7 @@ def borough_flows(trips: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_routes(trips: DataFrame, centroids: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_routes(trips: DataFrame, centroids: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct directed routes per pickup borough, plus an ``ALL`` row.
 
     A HyperLogLog++ sketch per borough is built inside each task and merged

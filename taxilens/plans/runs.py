@@ -24,7 +24,7 @@ from taxilens.plans import tables
 from taxilens.schema import EXTRACT_SCHEMA, TRIP_COLUMNS
 from taxilens.session import run_folder
 from taxilens.sources.folders import list_entries
-from taxilens.sources.sinks import write_csv, write_json, write_parquet
+from taxilens.sources.sinks import write_all, write_csv, write_json, write_parquet
 from taxilens.sources.trips import (
     conform,
     read_any,
@@ -85,15 +85,16 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
     try:
         clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=ANALYSIS_COLUMNS)
         results = strict_results(cleaned, clustered)
-        for name, df, order in results:
-            write_parquet(df.orderBy(*order), f"{output}/{name}.parquet")
-        written = [(name, spark.read.parquet(f"{output}/{name}.parquet"), order) for name, _, order in results]
-        for name, df, order in written:
-            write_csv(df.orderBy(*order), f"{output}/csv/{name}.csv")
         sample = quality.sample_trips(clustered, sample_fraction, seed)
-        write_parquet(sample, f"{output}/exports/clustered_sample.parquet")
-        report = result_report(written)
-        write_json(report, f"{output}/analysis_report.json")
+        write_all(
+            [_writer(write_parquet, df.orderBy(*order), f"{output}/{name}.parquet") for name, df, order in results]
+            + [_writer(write_parquet, sample, f"{output}/exports/clustered_sample.parquet")]
+        )
+        written = [(name, spark.read.parquet(f"{output}/{name}.parquet"), order) for name, _, order in results]
+        write_all(
+            [_writer(write_csv, df.orderBy(*order), f"{output}/csv/{name}.csv") for name, df, order in written]
+            + [_writer(write_json, result_report(written), f"{output}/analysis_report.json")]
+        )
     finally:
         cleaned.unpersist()
     elapsed = time.time() - started
@@ -108,6 +109,10 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
     )
 
 
+def _writer(sink, df: DataFrame, path: str):
+    return lambda: sink(df, path)
+
+
 REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -134,8 +139,7 @@ def run_basic_analysis(spark: SparkSession, input_folder: str, output: str, patt
             ("dropoff_hotspots", summaries.zone_counts(cleaned, "dropoff")),
             ("hourly_traffic", summaries.hourly_counts(cleaned)),
         ]
-        for name, df in results:
-            write_parquet(df, f"{output}/{name}.parquet")
+        write_all([_writer(write_parquet, df, f"{output}/{name}.parquet") for name, df in results])
     finally:
         cleaned.unpersist()
     routes = spark.read.parquet(f"{output}/hot_routes.parquet")
@@ -183,9 +187,10 @@ def run_compact_analysis(spark: SparkSession, extract_path: str, output: str) ->
         names = [n for n in builders if COMPACT_NEEDS[n] <= present]
         for name in sorted(set(builders) - set(names)):
             log.warning("compact run: %s skipped, input lacks %s", name, sorted(COMPACT_NEEDS[name] - present))
-        for name in names:
-            write_csv(builders[name](), f"{output}/{name}.csv")
-        write_csv(cleaning_audit(extract, "compact"), f"{output}/cleaning_audit.csv")
+        write_all(
+            [_writer(write_csv, builders[name](), f"{output}/{name}.csv") for name in names]
+            + [_writer(write_csv, cleaning_audit(extract, "compact"), f"{output}/cleaning_audit.csv")]
+        )
     finally:
         cleaned.unpersist()
     written = names + ["cleaning_audit"]
@@ -200,8 +205,7 @@ def run_raw_analysis(spark: SparkSession, extract_path: str, output: str) -> Dat
         ("pickup_hotspots", summaries.pickup_hotspots_raw(extract)),
         ("hourly_traffic", summaries.hourly_traffic_raw(extract)),
     ]
-    for name, df in results:
-        write_csv(df, f"{output}/{name}.csv")
+    write_all([_writer(write_csv, df, f"{output}/{name}.csv") for name, df in results])
     return table_counts([(n, spark.read.option("header", "true").csv(f"{output}/{n}.csv")) for n, _ in results])
 
 

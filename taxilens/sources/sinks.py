@@ -6,6 +6,9 @@ file (``single_file=True``); trip-sized tables keep their partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 
@@ -41,3 +44,17 @@ def write_json(df: DataFrame, path: str, single_file: bool = True) -> str:
     out = df.coalesce(1) if single_file else df
     out.write.mode("overwrite").json(path)
     return path
+
+
+def write_all(writes: Sequence[Callable[[], object]], parallel: int = 4) -> list[object]:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    Result tables of one run are small and independent; submitting their
+    jobs together keeps the executors busy instead of idling between many
+    short jobs. Any failed write fails the whole call.
+    """
+    if len(writes) <= 1 or parallel <= 1:
+        return [w() for w in writes]
+    with ThreadPoolExecutor(max_workers=min(parallel, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
