@@ -15,6 +15,7 @@ from taxilens.functions.features import nan_to_null
 from taxilens.operators.joins import broadcast_if_bounded
 from taxilens.operators.summaries import ROUTE_KEYS, ranked
 from taxilens.schema import ZONE_COLUMNS
+from taxilens.session import shared_root
 
 # Header substrings, tried in this order, that name each zone column.
 HEADER_RULES = [
@@ -130,6 +131,7 @@ def assign_zone_ids(df: DataFrame, order: list[str] | None = None) -> DataFrame:
     checkpointed first so that counting and numbering see the same layout.
     """
     order = ["borough", "zone_name", "latitude", "longitude"] if order is None else order
+    shared_root(df.sparkSession)  # checkpoints go to the cluster's shared folder
     sorted_rows = (
         df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
         .withColumn("_part", F.spark_partition_id())
@@ -246,9 +248,10 @@ def borough_flows(trips: DataFrame, centroids: DataFrame) -> DataFrame:
         F.sum(dist).alias("dist_sum"),
         F.count(dist).alias("dist_n"),
     )
-    named = per_route.join(_boroughs(centroids, "PULocationID", "pickup_borough"), "PULocationID", "left").join(
-        _boroughs(centroids, "DOLocationID", "dropoff_borough"), "DOLocationID", "left"
-    )
+    lookup = broadcast_if_bounded(centroids.select("location_id", "borough"))
+    pickup = lookup.select(F.col("location_id").alias("PULocationID"), F.col("borough").alias("pickup_borough"))
+    dropoff = lookup.select(F.col("location_id").alias("DOLocationID"), F.col("borough").alias("dropoff_borough"))
+    named = per_route.join(pickup, "PULocationID", "left").join(dropoff, "DOLocationID", "left")
     unknown = F.lit("Unknown")
     return (
         named.groupBy(

@@ -48,10 +48,13 @@ STRICT_RESULTS = [
 ]
 
 
-def strict_results(cleaned: DataFrame, clustered: DataFrame) -> list[tuple[str, DataFrame, list]]:
-    """The eight result tables of a strict run, each with its defined row order."""
+def strict_results(cleaned: DataFrame, clustered: DataFrame | None) -> list[tuple[str, DataFrame, list]]:
+    """The result tables of a strict run, each with its defined row order.
+
+    Eight tables; without ``clustered`` the cluster and efficiency tables are left out.
+    """
     c = F.col
-    return [
+    tables_ = [
         ("hot_routes", summaries.hot_routes(cleaned),
          [c("trip_count").desc(), c("PULocationID"), c("DOLocationID")]),
         ("pickup_hotspots", summaries.pickup_hotspots(cleaned), [c("pickup_count").desc(), c("PULocationID")]),
@@ -59,13 +62,16 @@ def strict_results(cleaned: DataFrame, clustered: DataFrame) -> list[tuple[str,
         ("hourly_traffic", summaries.hourly_traffic(cleaned), [c("pickup_hour")]),
         ("daily_traffic", summaries.daily_traffic(cleaned), [c("pickup_dayofweek")]),
         ("passenger_stats", summaries.passenger_stats(cleaned), [c("passenger_count")]),
-        ("cluster_stats", clustering.cluster_stats(clustered), [c("prediction")]),
+        ("cluster_stats", clustering.cluster_stats(clustered) if clustered is not None else None, [c("prediction")]),
         ("efficiency_stats", summaries.efficiency_stats(enrich.with_fare_per_mile(cleaned)), [c("pickup_hour")]),
     ]
+    if clustered is None:
+        return [t for t in tables_ if t[0] not in ("cluster_stats", "efficiency_stats")]
+    return tables_
 
 
 def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, pattern: str = "*.parquet",
-                      sample_fraction: float = 0.1, seed: int = 42) -> DataFrame:
+                      sample_fraction: float = 0.1, seed: int = 42, advanced: bool = True) -> DataFrame:
     """The full strict analysis run.
 
     Reads every trip file in ``input_folder`` matching ``pattern`` (a missing
@@ -76,19 +82,25 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
     ``exports/clustered_sample.parquet`` (a 10% sample of the clustered
     trips), ``analysis_report.json`` and ``run_info.json`` (start time and
     elapsed seconds). Returns one row per result table with its row and
-    column count, read back from what was written.
+    column count, read back from what was written. With ``advanced`` false
+    the clustering, its sample export and the efficiency table are skipped.
     """
     started = time.time()
     started_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     trips = scan_trip_folder(spark, input_folder, pattern)
     cleaned = clean(trips, "strict").select(*ANALYSIS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=ANALYSIS_COLUMNS)
-        results = strict_results(cleaned, clustered)
-        sample = quality.sample_trips(clustered, sample_fraction, seed)
+        if advanced:
+            clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=ANALYSIS_COLUMNS)
+            results = strict_results(cleaned, clustered)
+            exports = [_writer(write_parquet, quality.sample_trips(clustered, sample_fraction, seed),
+                               f"{output}/exports/clustered_sample.parquet")]
+        else:
+            results = strict_results(cleaned, None)
+            exports = []
         write_all(
             [_writer(write_parquet, df.orderBy(*order), f"{output}/{name}.parquet") for name, df, order in results]
-            + [_writer(write_parquet, sample, f"{output}/exports/clustered_sample.parquet")]
+            + exports
         )
         written = [(name, spark.read.parquet(f"{output}/{name}.parquet"), order) for name, _, order in results]
         write_all(

@@ -91,3 +91,17 @@ def test_fare_model_round_trip(spark, sf001, tmp_dir):
     second = runs.score_fares(spark, rides, tmp_dir, f"{tmp_dir}/p2.parquet")
     assert_same_rows(spark_result(first), spark_result(second))
     assert first.where(F.isnan("predicted_fare")).count() == 0
+
+
+def test_simple_run_skips_clustering(spark, sf001, tmp_dir):
+    names = [r.table_name for r in runs.run_trip_analysis(spark, sf001, tmp_dir, "yellow_trips*.parquet",
+                                                           advanced=False).collect()]
+    assert names == runs.STRICT_RESULTS[:6]
+    assert not os.path.exists(f"{tmp_dir}/exports")
+
+
+def test_command_line_basic_run(spark, sf001, tmp_dir):
+    from taxilens.__main__ import main
+
+    assert main(["basic", "--input", sf001, "--output", tmp_dir, "--pattern", "yellow_trips*.parquet"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/hot_routes.parquet").count() > 0
