@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilens.functions import labels
 from taxilens.functions.timeparse import parse_trip_time
-from taxilens.operators import cleaning, enrich, summaries
+from taxilens.operators import cleaning, enrich, quality, summaries
 from taxilens.plans import tables
 from taxilens.plans.sql_base import EXTRACT_CTE, MINIMAL_CTE, STRICT_CTE, nan_null
-from taxilens.schema import ENRICHED_COLUMNS, TRIP_COLUMNS
+from taxilens.schema import ENRICHED_COLUMNS, TRIP_COLUMNS, TRIP_SCHEMA
+from taxilens.sources import trips as trip_sources
+from taxilens.sources.trips import conform
 
 TRIP_COLS_SQL = ", ".join(TRIP_COLUMNS)
 STRICT_COLS_SQL = ", ".join(TRIP_COLUMNS + ENRICHED_COLUMNS)
@@ -80,9 +83,7 @@ SELECT (SELECT count(*) FROM yellow_trips) AS rows_before,
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct trip record over all 18 columns."""
-    from taxilens.operators.quality import dedupe_trips as dedupe
-
-    return dedupe(tables.trips(spark, data_dir))
+    return quality.dedupe_trips(tables.trips(spark, data_dir))
 
 
 DEDUPE_TRIPS_SQL = f"SELECT DISTINCT {TRIP_COLS_SQL} FROM yellow_trips"
@@ -90,9 +91,7 @@ DEDUPE_TRIPS_SQL = f"SELECT DISTINCT {TRIP_COLS_SQL} FROM yellow_trips"
 
 def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded Bernoulli 10% sample of the strictly cleaned trips."""
-    from taxilens.operators.quality import sample_trips as sample
-
-    return sample(cleaning.clean_strict(tables.trips(spark, data_dir)), fraction=0.1, seed=42)
+    return quality.sample_trips(cleaning.clean_strict(tables.trips(spark, data_dir)), fraction=0.1, seed=42)
 
 
 # ---- features ------------------------------------------------------------
@@ -186,16 +185,17 @@ FROM trip_samples
 
 def scan_trip_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip file of the folder matching ``yellow_trips*.parquet``, stacked."""
-    from taxilens.sources.trips import scan_trip_folder as scan
-
-    return scan(spark, data_dir, "yellow_trips*.parquet")
+    return trip_sources.scan_trip_folder(spark, data_dir, "yellow_trips*.parquet")
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` trips in storage order."""
-    from taxilens.operators.insights import preview_rows as preview
+    """The first ``n`` trips in storage order, in the canonical schema."""
+    scan = spark.read.parquet(tables.table_path(data_dir, "yellow_trips"))
+    return conform(quality.preview_rows(scan, n), TRIP_SCHEMA)
 
-    return preview(tables.trips(spark, data_dir), n)
+
+# A single stored file is scanned in storage order.
+PREVIEW_ROWS_SQL = f"SELECT {TRIP_COLS_SQL} FROM yellow_trips LIMIT 5"
 
 
 def trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,15 +463,13 @@ FROM extract WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1 ORDER BY 1
 
 def route_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct directed route with its ``'PU->DO'`` label."""
-    from taxilens.functions.labels import route_label as label
-
     pairs = (
         tables.trips(spark, data_dir)
         .where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
         .select("PULocationID", "DOLocationID")
         .distinct()
     )
-    return pairs.withColumn("route", label("PULocationID", "DOLocationID"))
+    return pairs.withColumn("route", labels.route_label("PULocationID", "DOLocationID"))
 
 
 ROUTE_LABEL_SQL = """
