@@ -245,3 +245,77 @@ def trip_profile(trips: DataFrame) -> DataFrame:
         F.avg(total).alias("avg_total"),
         F.max(total).alias("max_total"),
     )
+
+
+# Grouping sets of the strict summary bundle, by result name.
+BUNDLE_SETS = {
+    "hot_routes": ["PULocationID", "DOLocationID"],
+    "pickup_hotspots": ["PULocationID"],
+    "dropoff_hotspots": ["DOLocationID"],
+    "hourly_traffic": ["pickup_hour"],
+    "daily_traffic": ["pickup_dayofweek"],
+    "passenger_stats": ["passenger_count"],
+}
+BUNDLE_KEYS = ["PULocationID", "DOLocationID", "pickup_hour", "pickup_dayofweek", "passenger_count"]
+
+
+def strict_summary_grouping(trips: DataFrame) -> DataFrame:
+    """Every strict summary's groups in one aggregate over cleaned, enriched trips.
+
+    One scan feeds all six grouping sets; each set's rows carry the union of
+    the measures, and ``_set`` tells them apart. The efficiency measures
+    (trips with a positive fare per mile) ride along as conditional
+    aggregates on the hour set. The result is bounded by the zone, hour,
+    weekday and passenger codes.
+    """
+    ratio = F.try_divide(F.col("total_amount"), F.col("trip_distance"))
+    positive = (ratio > 0) & ~F.isnan(ratio)
+    grouped = trips.groupingSets([[F.col(k) for k in keys] for keys in BUNDLE_SETS.values()], *BUNDLE_KEYS).agg(
+        F.grouping_id(*BUNDLE_KEYS).alias("_gid"),
+        rows().alias("trip_count"),
+        mean("trip_distance").alias("avg_distance"),
+        mean("total_amount").alias("avg_fare"),
+        mean("trip_duration_minutes").alias("avg_duration"),
+        mean("tip_amount").alias("avg_tip"),
+        F.stddev_samp(nan_to_null("total_amount")).alias("fare_std"),
+        mean("tip_percentage").alias("avg_tip_percentage"),
+        F.avg(F.when(positive, ratio)).alias("avg_fare_per_mile"),
+        F.avg(F.when(positive, nan_to_null("speed_mph"))).alias("avg_speed"),
+        F.count(F.when(positive, F.lit(1))).alias("efficient_trips"),
+    )
+    names = F.lit(None).cast("string")
+    for name, keys in BUNDLE_SETS.items():
+        gid = sum(1 << (len(BUNDLE_KEYS) - 1 - i) for i, k in enumerate(BUNDLE_KEYS) if k not in keys)
+        names = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(names)
+    return grouped.withColumn("_set", names).drop("_gid")
+
+
+def strict_summaries(grouping: DataFrame) -> dict[str, DataFrame]:
+    """The six strict summaries and the efficiency table from :func:`strict_summary_grouping`."""
+
+    def part(name: str) -> DataFrame:
+        return grouping.where(F.col("_set") == name)
+
+    routes = part("hot_routes").where(F.col("trip_count") > 5).select(
+        *ROUTE_KEYS, "trip_count", "avg_distance", "avg_fare", "avg_duration", "avg_tip", "fare_std"
+    )
+    hours = part("hourly_traffic")
+    return {
+        "hot_routes": ranked(routes, "trip_count", ROUTE_KEYS, 100),
+        "pickup_hotspots": ranked(
+            part("pickup_hotspots").select("PULocationID", F.col("trip_count").alias("pickup_count"), "avg_fare",
+                                           "avg_distance", "avg_duration"),
+            "pickup_count", ["PULocationID"], 50),
+        "dropoff_hotspots": ranked(
+            part("dropoff_hotspots").select("DOLocationID", F.col("trip_count").alias("dropoff_count"), "avg_fare"),
+            "dropoff_count", ["DOLocationID"], 50),
+        "hourly_traffic": hours.select("pickup_hour", "trip_count", "avg_fare", "avg_distance",
+                                       "avg_tip_percentage").orderBy("pickup_hour"),
+        "daily_traffic": part("daily_traffic").select("pickup_dayofweek", "trip_count", "avg_fare",
+                                                      "avg_tip").orderBy("pickup_dayofweek"),
+        "passenger_stats": part("passenger_stats").where(F.col("passenger_count").isNotNull()).select(
+            "passenger_count", "trip_count", "avg_fare", "avg_distance").orderBy("passenger_count"),
+        "efficiency_stats": hours.where(F.col("efficient_trips") > 0).select(
+            "pickup_hour", "avg_fare_per_mile", "avg_speed", F.col("efficient_trips").alias("trip_count")
+        ).orderBy("pickup_hour"),
+    }

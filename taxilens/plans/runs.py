@@ -49,26 +49,38 @@ STRICT_RESULTS = [
 ]
 
 
-def strict_results(cleaned: DataFrame, clustered: DataFrame | None) -> list[tuple[str, DataFrame, list]]:
+def strict_results(cleaned: DataFrame, clustered: DataFrame | None,
+                   grouping: DataFrame | None = None) -> list[tuple[str, DataFrame, list]]:
     """The result tables of a strict run, each with its defined row order.
 
-    Eight tables; without ``clustered`` the cluster and efficiency tables are left out.
+    The six summaries and the efficiency table come from one grouping-sets
+    aggregate (``grouping``, computed from ``cleaned`` when not given).
+    Without ``clustered`` the cluster and efficiency tables are left out.
     """
     c = F.col
-    tables_ = [
-        ("hot_routes", summaries.hot_routes(cleaned),
-         [c("trip_count").desc(), c("PULocationID"), c("DOLocationID")]),
-        ("pickup_hotspots", summaries.pickup_hotspots(cleaned), [c("pickup_count").desc(), c("PULocationID")]),
-        ("dropoff_hotspots", summaries.dropoff_hotspots(cleaned), [c("dropoff_count").desc(), c("DOLocationID")]),
-        ("hourly_traffic", summaries.hourly_traffic(cleaned), [c("pickup_hour")]),
-        ("daily_traffic", summaries.daily_traffic(cleaned), [c("pickup_dayofweek")]),
-        ("passenger_stats", summaries.passenger_stats(cleaned), [c("passenger_count")]),
-        ("cluster_stats", clustering.cluster_stats(clustered) if clustered is not None else None, [c("prediction")]),
-        ("efficiency_stats", summaries.efficiency_stats(enrich.with_fare_per_mile(cleaned)), [c("pickup_hour")]),
-    ]
-    if clustered is None:
-        return [t for t in tables_ if t[0] not in ("cluster_stats", "efficiency_stats")]
-    return tables_
+    grouping = summaries.strict_summary_grouping(cleaned) if grouping is None else grouping
+    bundle = summaries.strict_summaries(grouping)
+    orders = {
+        "hot_routes": [c("trip_count").desc(), c("PULocationID"), c("DOLocationID")],
+        "pickup_hotspots": [c("pickup_count").desc(), c("PULocationID")],
+        "dropoff_hotspots": [c("dropoff_count").desc(), c("DOLocationID")],
+        "hourly_traffic": [c("pickup_hour")],
+        "daily_traffic": [c("pickup_dayofweek")],
+        "passenger_stats": [c("passenger_count")],
+        "cluster_stats": [c("prediction")],
+        "efficiency_stats": [c("pickup_hour")],
+    }
+    out = []
+    for name in STRICT_RESULTS:
+        if name == "cluster_stats":
+            if clustered is None:
+                continue
+            out.append((name, clustering.cluster_stats(clustered), orders[name]))
+        elif name == "efficiency_stats" and clustered is None:
+            continue
+        else:
+            out.append((name, bundle[name], orders[name]))
+    return out
 
 
 def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, pattern: str = "*.parquet",
@@ -90,14 +102,16 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
     started_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     trips = scan_trip_folder(spark, input_folder, pattern)
     cleaned = clean(trips, "strict").select(*ANALYSIS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    # One pass computes every summary; its small result is kept for the writes.
+    grouping = summaries.strict_summary_grouping(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if advanced:
             clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=ANALYSIS_COLUMNS)
-            results = strict_results(cleaned, clustered)
+            results = strict_results(cleaned, clustered, grouping)
             exports = [_writer(write_parquet, quality.sample_trips(clustered, sample_fraction, seed),
                                f"{output}/exports/clustered_sample.parquet")]
         else:
-            results = strict_results(cleaned, None)
+            results = strict_results(cleaned, None, grouping)
             exports = []
         write_all(
             [_writer(write_parquet, df.orderBy(*order), f"{output}/{name}.parquet") for name, df, order in results]
@@ -109,6 +123,7 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
             + [_writer(write_json, result_report(written), f"{output}/analysis_report.json")]
         )
     finally:
+        grouping.unpersist()
         cleaned.unpersist()
     elapsed = time.time() - started
     info = spark.createDataFrame(

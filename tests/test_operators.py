@@ -244,3 +244,23 @@ def test_summary_label_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(1, 2, 3, 2.675, 0.125)], "a int, b int, n bigint, d double, f double")
     label = df.select(route_summary_label("a", "b", "n", "d", "f")).first()[0]
     assert label == "路线: 1→2<br>行程数: 3<br>距离: 2.68<br>费用: $0.13"
+
+
+def test_summary_bundle_equals_the_single_summaries(spark, odd_dir):
+    from taxilens.operators import enrich
+    from tests.compare import assert_same_rows, spark_result
+
+    strict = tables.cleaned_trips(spark, odd_dir, "strict")
+    bundle = summaries.strict_summaries(summaries.strict_summary_grouping(strict))
+    single = {
+        "hot_routes": summaries.hot_routes(strict),
+        "pickup_hotspots": summaries.pickup_hotspots(strict),
+        "dropoff_hotspots": summaries.dropoff_hotspots(strict),
+        "hourly_traffic": summaries.hourly_traffic(strict),
+        "daily_traffic": summaries.daily_traffic(strict),
+        "passenger_stats": summaries.passenger_stats(strict),
+        "efficiency_stats": summaries.efficiency_stats(enrich.with_fare_per_mile(strict)),
+    }
+    assert set(bundle) == set(single)
+    for name, df in single.items():
+        assert_same_rows(spark_result(bundle[name]), spark_result(df), ordered=True)
