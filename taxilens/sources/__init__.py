@@ -6,6 +6,7 @@ from taxilens.sources.trips import (
     read_rides,
     read_table,
     read_zones,
+    scan_trip_csv,
     scan_trip_extract,
     scan_trip_folder,
     scan_trip_parquet,
@@ -16,6 +17,7 @@ __all__ = [
     "read_rides",
     "read_table",
     "read_zones",
+    "scan_trip_csv",
     "scan_trip_extract",
     "scan_trip_folder",
     "scan_trip_parquet",

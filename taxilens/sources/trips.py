@@ -76,6 +76,21 @@ def _read_csv_text(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.option("header", "true").option("inferSchema", "false").csv(paths)
 
 
+def scan_trip_csv(spark: SparkSession, path: str | Iterable[str], infer_schema: bool = False) -> DataFrame:
+    """Headed trip CSV into the canonical schema, matched by header name.
+
+    By default every field is read as text and cast to the declared type
+    (times through the strict trip-time rule); ``infer_schema`` lets Spark
+    guess the types first, which costs an extra pass over the files.
+    """
+    paths = _paths(path)
+    if infer_schema:
+        raw = spark.read.option("header", "true").option("inferSchema", "true").csv(paths)
+    else:
+        raw = _read_csv_text(spark, paths)
+    return conform(raw, TRIP_SCHEMA)
+
+
 def scan_trip_folder(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Every trip file in ``folder`` matching ``pattern``, stacked by column name.
 
@@ -97,7 +112,7 @@ def scan_trip_folder(spark: SparkSession, folder: str, pattern: str = "*.parquet
     if parquet:
         parts.append(scan_trip_parquet(spark, parquet))
     if csv:
-        parts.append(conform(_read_csv_text(spark, csv), TRIP_SCHEMA))
+        parts.append(scan_trip_csv(spark, csv))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
