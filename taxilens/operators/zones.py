@@ -270,10 +270,13 @@ def borough_flows(trips: DataFrame, centroids: DataFrame) -> DataFrame:
 def approx_distinct_routes(trips: DataFrame, centroids: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct directed routes per pickup borough, plus an ``ALL`` row.
 
-    A HyperLogLog++ sketch per borough is built inside each task and merged
-    after the shuffle, so only sketches move, however many trips there are.
+    Trips are first reduced to their distinct routes (a partial aggregate in
+    every task, so a pickup zone holding a third of all trips costs one row
+    per route and task). Only those route rows meet the zone table, and a
+    HyperLogLog++ sketch per borough counts them.
     """
-    named = trips.select(*ROUTE_KEYS).join(_boroughs(centroids, "PULocationID", "borough"), "PULocationID", "left")
+    routes = trips.select(*ROUTE_KEYS).distinct()
+    named = routes.join(_boroughs(centroids, "PULocationID", "borough"), "PULocationID", "left")
     named = named.withColumn("borough", F.coalesce("borough", F.lit("Unknown")))
     sketch = named.rollup("borough").agg(
         F.approx_count_distinct(F.struct(*ROUTE_KEYS), rsd).alias("route_count"),

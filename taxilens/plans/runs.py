@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from taxilens.operators import clustering, enrich, fares, insights, quality, summaries, zones
 from taxilens.operators.cleaning import clean, cleaning_audit, with_failure_reason
 from taxilens.operators.reporting import result_report, table_counts
-from taxilens.plans import tables
+from taxilens.plans import tables, trip_queries, zone_queries
 from taxilens.schema import EXTRACT_SCHEMA, TRIP_COLUMNS
 from taxilens.session import run_folder
 from taxilens.sources.folders import list_entries
@@ -483,3 +483,43 @@ SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, t
   improvement_surcharge, total_amount, congestion_surcharge, reason
 FROM labelled WHERE reason IS NOT NULL
 """
+
+
+# ---- reference SQL of the jobs whose results SQL can state ----------------
+
+REMOTE_HOT_ROUTES_JOB_SQL = trip_queries.HOT_ROUTES_MINIMAL_SQL
+SINK_RESULTS_PARQUET_SQL = trip_queries.HOT_ROUTES_SQL
+SINK_RESULTS_CSV_SQL = trip_queries.HOURLY_TRAFFIC_SQL
+ZONE_LOOKUP_BUILD_SQL = zone_queries.FILL_ZONE_COORDINATES_SQL
+
+
+def _counts_sql(parts: list[tuple[str, str, int]]) -> str:
+    """Table counts as SQL: one row per (name, query text, column count)."""
+    rows = [
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql.strip()})) AS row_count, "
+        f"CAST({width} AS INTEGER) AS column_count"
+        for name, sql, width in parts
+    ]
+    return "\nUNION ALL\n".join(rows)
+
+
+BASIC_TRIP_ANALYSIS_RUN_SQL = _counts_sql([
+    ("hot_routes", trip_queries.HOT_ROUTES_BASIC_SQL, 6),
+    ("pickup_hotspots", trip_queries.PICKUP_HOTSPOTS_BASIC_SQL, 2),
+    ("dropoff_hotspots", trip_queries.DROPOFF_HOTSPOTS_BASIC_SQL, 2),
+    ("hourly_traffic", trip_queries.HOURLY_TRAFFIC_BASIC_SQL, 2),
+])
+
+COMPACT_TRIP_ANALYSIS_RUN_SQL = _counts_sql([
+    ("hot_routes", trip_queries.HOT_ROUTES_COMPACT_SQL, 5),
+    ("hourly_traffic", trip_queries.HOURLY_TRAFFIC_COMPACT_SQL, 3),
+    ("pickup_hotspots", trip_queries.PICKUP_HOTSPOTS_COMPACT_SQL, 3),
+    ("passenger_stats", trip_queries.PASSENGER_STATS_COMPACT_SQL, 3),
+    ("cleaning_audit", "SELECT 1", 4),
+])
+
+RAW_SAMPLE_ANALYSIS_RUN_SQL = _counts_sql([
+    ("route_revenue", trip_queries.ROUTE_REVENUE_SQL, 6),
+    ("pickup_hotspots", trip_queries.PICKUP_HOTSPOTS_RAW_SQL, 3),
+    ("hourly_traffic", trip_queries.HOURLY_TRAFFIC_RAW_SQL, 3),
+])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from taxilens.operators import summaries
@@ -105,3 +107,16 @@ def test_command_line_basic_run(spark, sf001, tmp_dir):
 
     assert main(["basic", "--input", sf001, "--output", tmp_dir, "--pattern", "yellow_trips*.parquet"]) == 0
     assert spark.read.parquet(f"{tmp_dir}/hot_routes.parquet").count() > 0
+
+
+RUN_SQL = ["remote_hot_routes_job", "sink_results_parquet", "sink_results_csv", "zone_lookup_build",
+           "basic_trip_analysis_run", "compact_trip_analysis_run", "raw_sample_analysis_run"]
+
+
+@pytest.mark.parametrize("name", RUN_SQL)
+def test_job_matches_sql(spark, sf01, name):
+    from tests.conftest import duck
+
+    actual = spark_result(getattr(runs, name)(spark, sf01))
+    expected = sql_result(duck(sf01), getattr(runs, f"{name.upper()}_SQL"))
+    assert_same_rows(actual, expected)
