@@ -201,11 +201,18 @@ def test_borough_flows_cover_every_trip(spark, odd_dir):
     assert flows.agg(F.sum("trip_count")).first()[0] == tables.cleaned_trips(spark, odd_dir, "strict").count()
 
 
-def test_approx_distinct_routes_within_tolerance(spark, sf01):
-    approx = {r.borough: r.route_count for r in zone_queries.approx_distinct_routes(spark, sf01).collect()}
-    strict = tables.cleaned_trips(spark, sf01, "strict")
-    exact = strict.select("PULocationID", "DOLocationID").distinct().count()
-    assert abs(approx["ALL"] - exact) <= 0.05 * exact
+def test_approx_distinct_routes_within_tolerance(spark, odd_dir):
+    approx = {r.borough: r.route_count for r in zone_queries.approx_distinct_routes(spark, odd_dir).collect()}
+    strict = tables.cleaned_trips(spark, odd_dir, "strict").select("PULocationID", "DOLocationID").distinct()
+    boroughs = {r.location_id: r.borough for r in zone_queries.centroids(spark, odd_dir).collect()}
+    exact: dict[str, set] = {"ALL": set()}
+    for r in strict.collect():
+        name = boroughs.get(r.PULocationID) or "Unknown"
+        exact.setdefault(name, set()).add((r.PULocationID, r.DOLocationID))
+        exact["ALL"].add((r.PULocationID, r.DOLocationID))
+    assert set(approx) == set(exact)
+    for name, pairs in exact.items():
+        assert abs(approx[name] - len(pairs)) <= 0.05 * len(pairs), name
 
 
 def test_fare_quantile_ranks_within_tolerance(spark, sf01):
