@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from taxilens.functions.features import nan_to_null
 from taxilens.functions.labels import route_label
+from taxilens.operators.enrich import basic_time_features
 
 ROUTE_KEYS = ["PULocationID", "DOLocationID"]
 
@@ -167,7 +168,8 @@ def _hour_of_pickup(trips: DataFrame) -> DataFrame:
 
 def hourly_counts(trips: DataFrame) -> DataFrame:
     """Trips per hour of the pickup time (``hour``, ``trip_count``); hour order."""
-    return _hour_of_pickup(trips).groupBy("hour").agg(rows().alias("trip_count")).orderBy("hour")
+    timed = basic_time_features(trips.where(F.col("tpep_pickup_datetime").isNotNull()))
+    return timed.groupBy("hour").agg(rows().alias("trip_count")).orderBy("hour")
 
 
 def hourly_traffic_compact(trips: DataFrame) -> DataFrame:

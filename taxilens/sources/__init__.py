@@ -4,7 +4,6 @@ from taxilens.sources.sinks import write_csv, write_json, write_parquet
 from taxilens.sources.trips import (
     conform,
     read_rides,
-    read_table,
     read_zones,
     scan_trip_csv,
     scan_trip_extract,
@@ -15,7 +14,6 @@ from taxilens.sources.trips import (
 __all__ = [
     "conform",
     "read_rides",
-    "read_table",
     "read_zones",
     "scan_trip_csv",
     "scan_trip_extract",

@@ -55,11 +55,6 @@ def conform(df: DataFrame, schema: T.StructType, fill_missing: bool = True) -> D
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
-    """Read Parquet as stored (footer schema), failing on a missing path."""
-    return spark.read.parquet(*_paths(path))
-
-
 def scan_trip_parquet(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
     """Trip Parquet files into the canonical 18-column trip schema.
 
