@@ -19,6 +19,7 @@ T0 = dt.datetime(2023, 1, 2, 10, 0, 0)
 
 
 def trip(**kw):
+    """One trip record; the values are made up for the tests."""
     base = dict(
         VendorID=1, tpep_pickup_datetime=T0, tpep_dropoff_datetime=T0 + dt.timedelta(minutes=10),
         passenger_count=1, trip_distance=2.0, PULocationID=1, DOLocationID=2, RatecodeID=1,
@@ -271,3 +272,21 @@ def test_summary_bundle_equals_the_single_summaries(spark, odd_dir):
     assert set(bundle) == set(single)
     for name, df in single.items():
         assert_same_rows(spark_result(bundle[name]), spark_result(df), ordered=True)
+
+
+def test_hot_key_and_hot_copies_stay_exact(spark):
+    # A third of the rows are copies of one trip in one pickup zone (made-up rows).
+    hot = [trip(PULocationID=161, DOLocationID=236)] * 300
+    spread = [trip(PULocationID=1 + i % 40, DOLocationID=1 + i % 7, total_amount=10.0 + i % 13) for i in range(600)]
+    df = frame(spark, hot + spread).repartition(8)
+    assert quality.dedupe_trips(df).count() == frame(spark, spread).distinct().count() + 1
+    strict = cleaning.clean(df, "strict")
+    routes = {(r.PULocationID, r.DOLocationID): r.trip_count for r in summaries.hot_routes(strict, limit=None).collect()}
+    assert routes[(161, 236)] == 300
+    bundle = summaries.strict_summaries(summaries.strict_summary_grouping(strict))
+    pickups = {r.PULocationID: r.pickup_count for r in bundle["pickup_hotspots"].collect()}
+    assert pickups[161] == 300 and sum(pickups.values()) == strict.count()
+    zones_df = spark.createDataFrame([(161, "Manhattan", "x", 1.0, 1.0)],
+                                     "location_id int, borough string, zone_name string, latitude double, longitude double")
+    approx = {r.borough: r.route_count for r in zones.approx_distinct_routes(strict, zones_df).collect()}
+    assert approx["Manhattan"] == 1
