@@ -91,3 +91,15 @@ def test_split_share_is_about_a_fifth(spark, sf01):
     n = split.count()
     share = split.where("split = 'test'").count() / n
     assert abs(share - 0.2) <= 4 * math.sqrt(0.16 / n)
+
+
+def test_reloaded_model_predicts_the_same(spark, sf001, tmp_dir):
+    from pyspark.ml import PipelineModel
+
+    feats = fares.train_test_split(fares.trainable(fares.fare_features(tables.rides(spark, sf001))))
+    model = fares.fit_fare_model(feats.where("split = 'train'"), "random_forest")
+    test = feats.where("split = 'test'")
+    model.write().overwrite().save(f"{tmp_dir}/model")
+    before = fares.predict_fares(model, test)
+    after = fares.predict_fares(PipelineModel.load(f"{tmp_dir}/model"), test)
+    assert_same_rows(spark_result(before), spark_result(after))
