@@ -118,20 +118,22 @@ def refine_centres(scaled: DataFrame, centres: list[list[float]], max_steps: int
 SEED_SAMPLE_ROWS = 500_000
 
 
-def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 50,
+def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 100,
                 rows: int | None = None) -> list[list[float]]:
     """k-means centres in scaled space: MLlib's k-means|| on a bounded sample, then exact Lloyd refinement on all rows."""
     return fit(scaled, k, seed, max_iter, rows)[0]
 
 
-def fit(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 50, rows: int | None = None):
+def fit(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 100, rows: int | None = None):
     """Centres and per-cluster mean totals of the k-means fit (see :func:`fit_centres`)."""
     rows = scaled.count() if rows is None else rows
     seeding = scaled
     if rows > SEED_SAMPLE_ROWS:
         seeding = scaled.sample(withReplacement=False, fraction=SEED_SAMPLE_ROWS / rows, seed=seed)
     vectors = seeding.select(array_to_vector("scaled_features").alias("v"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="v", predictionCol="p").fit(vectors)
+    # A near-zero tolerance lets MLlib's cheaper iterations run to the fixed
+    # point; the exact refinement then usually only confirms it in one pass.
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="v", predictionCol="p").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     return refine(scaled, centres)
 
