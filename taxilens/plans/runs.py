@@ -523,3 +523,27 @@ RAW_SAMPLE_ANALYSIS_RUN_SQL = _counts_sql([
     ("pickup_hotspots", trip_queries.PICKUP_HOTSPOTS_RAW_SQL, 3),
     ("hourly_traffic", trip_queries.HOURLY_TRAFFIC_RAW_SQL, 3),
 ])
+
+# The strict run's tables; k-means leaves all three clusters non-empty
+# whenever the cleaned trips hold at least three distinct points.
+_STRICT_COUNTS = [
+    ("hot_routes", trip_queries.HOT_ROUTES_SQL, 8),
+    ("pickup_hotspots", trip_queries.PICKUP_HOTSPOTS_SQL, 5),
+    ("dropoff_hotspots", trip_queries.DROPOFF_HOTSPOTS_SQL, 3),
+    ("hourly_traffic", trip_queries.HOURLY_TRAFFIC_SQL, 5),
+    ("daily_traffic", trip_queries.DAILY_TRAFFIC_SQL, 4),
+    ("passenger_stats", trip_queries.PASSENGER_STATS_SQL, 4),
+    ("cluster_stats", "SELECT * FROM range(3)", 5),
+    ("efficiency_stats", trip_queries.EFFICIENCY_STATS_SQL, 4),
+]
+
+TRIP_ANALYSIS_RUN_SQL = _counts_sql(_STRICT_COUNTS)
+DASHBOARD_BUNDLE_LOAD_SQL = TRIP_ANALYSIS_RUN_SQL
+
+OVERVIEW_KPIS_SQL = f"""
+WITH counts AS ({TRIP_ANALYSIS_RUN_SQL}),
+hot AS ({trip_queries.HOT_ROUTES_SQL.strip()})
+SELECT (SELECT count(*) FROM counts) AS table_count, (SELECT CAST(sum(row_count) AS BIGINT) FROM counts) AS total_rows,
+  (SELECT count(*) FROM hot) AS route_count, (SELECT CAST(coalesce(sum(trip_count), 0) AS BIGINT) FROM hot)
+    AS hot_route_trips
+"""

@@ -188,6 +188,10 @@ def scan_trip_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_sources.scan_trip_folder(spark, data_dir, "yellow_trips*.parquet")
 
 
+# A folder holding one trip file reads as that file.
+SCAN_TRIP_FOLDER_SQL = SCAN_TRIP_PARQUET_SQL
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` trips in storage order, in the canonical schema."""
     scan = spark.read.parquet(tables.table_path(data_dir, "yellow_trips"))

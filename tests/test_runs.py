@@ -110,7 +110,8 @@ def test_command_line_basic_run(spark, sf001, tmp_dir):
 
 
 RUN_SQL = ["remote_hot_routes_job", "sink_results_parquet", "sink_results_csv", "zone_lookup_build",
-           "basic_trip_analysis_run", "compact_trip_analysis_run", "raw_sample_analysis_run"]
+           "basic_trip_analysis_run", "compact_trip_analysis_run", "raw_sample_analysis_run",
+           "trip_analysis_run", "dashboard_bundle_load", "overview_kpis"]
 
 
 @pytest.mark.parametrize("name", RUN_SQL)
