@@ -1,7 +1,7 @@
 """Trip clustering on standardised distance, duration and total.
 
 The features are standardised with one global aggregate (a mean and a sample
-standard deviation per component; the six numbers come back to the driver).
+standard deviation per component; the six numbers come back to the Spark driver).
 MLlib's k-means|| seeds the centres from a uniform sample of bounded size
 (all rows when there are fewer), then exact Lloyd steps over every row -
 each one a single pass whose shuffle carries k partial sums per task - run

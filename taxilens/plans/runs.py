@@ -485,7 +485,7 @@ FROM labelled WHERE reason IS NOT NULL
 """
 
 
-# ---- reference SQL of the jobs whose results SQL can state ----------------
+# ---- SQL restatements of the jobs whose results SQL can state ------------
 
 REMOTE_HOT_ROUTES_JOB_SQL = trip_queries.HOT_ROUTES_MINIMAL_SQL
 SINK_RESULTS_PARQUET_SQL = trip_queries.HOT_ROUTES_SQL

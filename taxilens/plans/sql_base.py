@@ -1,4 +1,4 @@
-"""Shared SQL fragments (DuckDB dialect) for the reference queries.
+"""Shared SQL fragments (DuckDB dialect) that restate the queries for cross-engine tests.
 
 Each fragment defines the cleaned trip sets of one cleaning profile as a CTE
 list over the stored tables; the query modules append their own SELECT.

@@ -92,7 +92,7 @@ def scan_trip_folder(spark: SparkSession, folder: str, pattern: str = "*.parquet
     Parquet and CSV are chosen by suffix; any other suffix fails the scan, as
     does a pattern that matches nothing. All matching files are read; an
     entry may also be a folder of part files, as Spark writers produce.
-    Only the entry names reach the driver; the rows are read by the tasks.
+    Only the entry names reach the Spark driver; the rows are read by the tasks.
     """
     files = glob_entries(spark, folder, pattern)
     if not files:
