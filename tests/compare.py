@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL results, as plain Python rows."""
+"""Comparison of Spark results with results of their SQL restatements, as plain Python rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Insight and zone queries against their reference SQL."""
+"""Insight and zone queries against their SQL restatements."""
 
 from __future__ import annotations
 

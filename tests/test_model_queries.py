@@ -1,4 +1,4 @@
-"""Clustering and fare queries: reference SQL where the answer is fixed, laws elsewhere."""
+"""Clustering and fare queries: SQL restatements where the answer is fixed, laws elsewhere."""
 
 from __future__ import annotations
 

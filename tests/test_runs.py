@@ -1,4 +1,4 @@
-"""End-to-end jobs: what they write, what they return and their reference SQL."""
+"""End-to-end jobs: what they write, what they return and their SQL restatements."""
 
 from __future__ import annotations
 

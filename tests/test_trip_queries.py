@@ -1,4 +1,4 @@
-"""Trip queries against their reference SQL, on a regular and an odd data folder."""
+"""Trip queries against their SQL restatements, on a regular and an odd data folder."""
 
 from __future__ import annotations
 
