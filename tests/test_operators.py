@@ -290,3 +290,12 @@ def test_hot_key_and_hot_copies_stay_exact(spark):
                                      "location_id int, borough string, zone_name string, latitude double, longitude double")
     approx = {r.borough: r.route_count for r in zones.approx_distinct_routes(strict, zones_df).collect()}
     assert approx["Manhattan"] == 1
+
+
+def test_overview_figures_without_route_table(spark):
+    counts = spark.createDataFrame([("daily_traffic", 7), ("hourly_traffic", 24)], "table_name string, row_count bigint")
+    row = insights.overview_kpis(counts, None).first()
+    assert (row.table_count, row.total_rows, row.route_count, row.hot_route_trips) == (2, 31, 0, 0)
+    routes = spark.createDataFrame([(1, 2, 5), (3, 4, 6)], "PULocationID int, DOLocationID int, trip_count bigint")
+    row = insights.overview_kpis(counts, routes).first()
+    assert (row.route_count, row.hot_route_trips) == (2, 11)
