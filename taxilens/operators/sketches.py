@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Quantile sketch accuracy: the rank error is at most n / accuracy.
-DEFAULT_ACCURACY = 10_000
+# Quantile sketch accuracy: the rank error is at most n / accuracy (0.1% here, ten times inside a 1%
+# allowance), and each task ships one sketch of that size per group.
+DEFAULT_ACCURACY = 1_000
 
 
 def fare_quantiles(trips: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
