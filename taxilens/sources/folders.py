@@ -39,3 +39,23 @@ def glob_entries(spark: SparkSession, folder: str, pattern: str) -> list[str]:
         if not name.startswith(("_", ".")):
             names.append(status.getPath().toString())
     return sorted(names)
+
+
+def leaf_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files under ``path`` (the path itself when it is a file), hidden names left out."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(conf)
+    if not fs.exists(base):
+        raise FileNotFoundError(path)
+    if fs.getFileStatus(base).isFile():
+        return [base.toString()]
+    found = []
+    files = fs.listFiles(base, True)
+    while files.hasNext():
+        file_path = files.next().getPath()
+        relative = file_path.toString()[len(base.toString()):]
+        if not any(part.startswith(("_", ".")) for part in relative.split("/") if part):
+            found.append(file_path.toString())
+    return sorted(found)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens.functions.timeparse import parse_trip_time
-from taxilens.sources.folders import glob_entries
+from taxilens.sources.folders import glob_entries, leaf_files
 from taxilens.schema import EXTRACT_SCHEMA, RIDE_SCHEMA, TRIP_SCHEMA, ZONE_SCHEMA
 
 SUPPORTED_SUFFIXES = (".parquet", ".csv")
@@ -61,8 +61,38 @@ def scan_trip_parquet(spark: SparkSession, path: str | Iterable[str]) -> DataFra
     One row per stored row; nothing is filtered. Columns of another numeric or
     timestamp type are cast, missing columns are NULL, extra ones dropped.
     A path that does not exist fails the scan.
+
+    Files are read together with their schemas merged. When files disagree
+    on a column's type (a count stored as integer in one month and as a
+    double in the next), they are read in groups of one schema each, every
+    group is cast to the canonical schema, and the groups are stacked.
+    """
+    paths = _paths(path)
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(*paths)
+    except Exception as exc:  # only a schema-merge conflict takes the grouped path
+        if "CANNOT_MERGE_SCHEMAS" not in str(exc) and "Failed merging schema" not in str(exc):
+            raise
+        return _scan_by_schema(spark, paths)
+    return conform(merged, TRIP_SCHEMA)
+
+
+def _scan_by_schema(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read files grouped by their own schema, conform each group, stack the groups by name.
+
+    The footers are read once per file on the Spark driver; there are as many
+    groups (and scans in the plan) as distinct file schemas, not as files.
     """
-    return conform(spark.read.option("mergeSchema", "true").parquet(*_paths(path)), TRIP_SCHEMA)
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        for file_path in leaf_files(spark, p):
+            schema = spark.read.parquet(file_path).schema.simpleString()
+            groups.setdefault(schema, []).append(file_path)
+    parts = [conform(spark.read.parquet(*files), TRIP_SCHEMA) for _, files in sorted(groups.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _read_csv_text(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -299,3 +299,17 @@ def test_overview_figures_without_route_table(spark):
     routes = spark.createDataFrame([(1, 2, 5), (3, 4, 6)], "PULocationID int, DOLocationID int, trip_count bigint")
     row = insights.overview_kpis(counts, routes).first()
     assert (row.route_count, row.hot_route_trips) == (2, 11)
+
+
+def test_folder_scan_survives_type_drift(spark, tmp_dir):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Two made-up monthly files whose column types drifted, plus a column only the later one has.
+    pq.write_table(pa.table({"VendorID": pa.array([1], pa.int32()), "passenger_count": pa.array([2], pa.int32()),
+                             "total_amount": [10.0]}), os.path.join(tmp_dir, "trips_01.parquet"))
+    pq.write_table(pa.table({"VendorID": pa.array([2], pa.int64()), "passenger_count": pa.array([3.0], pa.float64()),
+                             "total_amount": [11.0], "airport_fee": [1.25]}), os.path.join(tmp_dir, "trips_02.parquet"))
+    rows = scan_trip_folder(spark, tmp_dir, "*.parquet").select("VendorID", "passenger_count", "total_amount")
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, 2, 10.0), (2, 3, 11.0)]
+    assert rows.schema["passenger_count"].dataType.simpleString() == "int"
