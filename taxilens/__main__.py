@@ -1,8 +1,9 @@
-"""Command line for the trip jobs, for use with ``spark-submit`` or ``python -m taxilens``.
+"""Command line for the trip jobs: ``python -m taxilens`` or ``spark-submit taxilens/__main__.py``.
 
 Examples::
 
-    spark-submit -m taxilens analyze --input s3a://bucket/trips/ --output s3a://bucket/results/2023-q1
+    spark-submit --py-files taxilens.zip taxilens/__main__.py analyze --input s3a://bucket/trips/ \\
+        --output s3a://bucket/results/2023-q1
     python -m taxilens hot-routes --input data/yellow_trips.parquet --output out/hot_routes.parquet
 """
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "taxilens.output.dir"
@@ -25,6 +26,9 @@ def build_session(app_name: str = "taxilens", master: str | None = None, **conf:
     themselves are wall-clock values that carry no zone.
     """
     builder = SparkSession.builder.appName(app_name)
+    if master is None and not SparkConf().contains("spark.master"):
+        # Started with plain ``python``: nothing named a cluster, so run locally.
+        master = "local[*]"
     if master:
         builder = builder.master(master)
     settings = {
