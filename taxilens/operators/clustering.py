@@ -142,13 +142,14 @@ def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str]
     """Cleaned trips with ``prediction`` 0..k-1, clusters numbered by ascending mean total.
 
     Returns the three raw features, any ``keep`` columns and ``prediction``.
-    The scaled features are persisted for the fitting passes and released
-    once the final assignment is planned.
+    Only the feature arrays are persisted for the fitting passes (not the
+    kept columns), and they are released once the final assignment is
+    planned.
     """
     keep = [c for c in (keep or []) if c not in FEATURES]
     features = assemble_features(trips, keep)
     moments, rows = feature_stats(features)
-    scaled = scale_features(features, moments).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scale_features(features.select("features"), moments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres, totals = fit(scaled, k, seed, rows=rows)
         # Number clusters by ascending mean total; empty clusters go last.
