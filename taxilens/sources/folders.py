@@ -59,3 +59,10 @@ def leaf_files(spark: SparkSession, path: str) -> list[str]:
         if not any(part.startswith(("_", ".")) for part in relative.split("/") if part):
             found.append(file_path.toString())
     return sorted(found)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
