@@ -23,5 +23,4 @@ def fare_quantiles(trips: DataFrame, accuracy: int = DEFAULT_ACCURACY) -> DataFr
         .groupBy("PULocationID")
         .agg(F.count(F.lit(1)).alias("trip_count"), q.alias("q"))
         .select("PULocationID", "trip_count", F.col("q")[0].alias("p50_fare"), F.col("q")[1].alias("p90_fare"))
-        .orderBy("PULocationID")
     )

@@ -263,7 +263,6 @@ def borough_flows(trips: DataFrame, centroids: DataFrame) -> DataFrame:
             F.try_divide(F.sum("fare_sum"), F.sum("fare_n")).alias("avg_fare"),
             F.try_divide(F.sum("dist_sum"), F.sum("dist_n")).alias("avg_distance"),
         )
-        .orderBy("pickup_borough", "dropoff_borough")
     )
 
 
@@ -285,4 +284,4 @@ def approx_distinct_routes(trips: DataFrame, centroids: DataFrame, rsd: float =
     return sketch.select(
         F.when(F.col("_total") == 1, F.lit("ALL")).otherwise(F.col("borough")).alias("borough"),
         F.col("route_count").cast("bigint").alias("route_count"),
-    ).orderBy("borough")
+    )
