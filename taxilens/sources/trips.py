@@ -35,7 +35,14 @@ def _cast_to(col: Column, source: T.DataType, target: T.DataType) -> Column:
     if source == target:
         return col
     if isinstance(source, T.StringType):
-        return F.trim(col).try_cast(target)
+        text = F.trim(col)
+        if isinstance(target, (T.IntegerType, T.LongType, T.ShortType)):
+            # Whole numbers written with a decimal point ("2.0", as many CSV
+            # writers print integer columns that hold NULLs) keep their value.
+            number = text.try_cast("double")
+            whole = F.when(number == F.floor(number), number.try_cast(target))
+            return F.coalesce(text.try_cast(target), whole)
+        return text.try_cast(target)
     return col.try_cast(target)
 
 

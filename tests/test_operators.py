@@ -313,3 +313,16 @@ def test_folder_scan_survives_type_drift(spark, tmp_dir):
     rows = scan_trip_folder(spark, tmp_dir, "*.parquet").select("VendorID", "passenger_count", "total_amount")
     assert sorted(tuple(r) for r in rows.collect()) == [(1, 2, 10.0), (2, 3, 11.0)]
     assert rows.schema["passenger_count"].dataType.simpleString() == "int"
+
+
+def test_csv_counts_written_as_decimals_keep_their_value(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "trips.csv")
+    with open(path, "w") as fh:
+        # Made-up rows in the shape CSV writers give integer columns that hold NULLs.
+        fh.write("VendorID,passenger_count,PULocationID,total_amount\n")
+        fh.write("1,2.0,161,10.5\n2,1.5,,NaN\n 2 , 3 ,7,x\n")
+    rows = [tuple(r) for r in scan_trip_folder(spark, tmp_dir, "*.csv")
+            .select("VendorID", "passenger_count", "PULocationID", "total_amount").collect()]
+    assert rows[0] == (1, 2, 161, 10.5)
+    assert rows[1][:3] == (2, None, None) and math.isnan(rows[1][3])
+    assert rows[2] == (2, 3, 7, None)
