@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilens.operators import clustering, enrich, fares, insights, quality, summaries, zones
+from taxilens.operators import clustering, fares, insights, quality, summaries, zones
 from taxilens.operators.cleaning import clean, cleaning_audit, with_failure_reason
 from taxilens.operators.reporting import result_report, table_counts
 from taxilens.plans import tables, trip_queries, zone_queries
