@@ -138,7 +138,8 @@ def fit(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 100, rows
     return refine(scaled, centres)
 
 
-def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str] | None = None) -> DataFrame:
+def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str] | None = None,
+                  moments: list[tuple[float, float]] | None = None, rows: int | None = None) -> DataFrame:
     """Cleaned trips with ``prediction`` 0..k-1, clusters numbered by ascending mean total.
 
     Returns the three raw features, any ``keep`` columns and ``prediction``.
@@ -148,7 +149,9 @@ def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str]
     """
     keep = [c for c in (keep or []) if c not in FEATURES]
     features = assemble_features(trips, keep)
-    moments, rows = feature_stats(features)
+    if moments is None or rows is None:
+        # Callers that already aggregated the trips pass these in and save a pass.
+        moments, rows = feature_stats(features)
     scaled = scale_features(features.select("features"), moments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres, totals = fit(scaled, k, seed, rows=rows)

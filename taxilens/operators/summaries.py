@@ -257,6 +257,7 @@ BUNDLE_SETS = {
     "hourly_traffic": ["pickup_hour"],
     "daily_traffic": ["pickup_dayofweek"],
     "passenger_stats": ["passenger_count"],
+    "all_trips": [],
 }
 BUNDLE_KEYS = ["PULocationID", "DOLocationID", "pickup_hour", "pickup_dayofweek", "passenger_count"]
 
@@ -267,8 +268,10 @@ def strict_summary_grouping(trips: DataFrame) -> DataFrame:
     One scan feeds all six grouping sets; each set's rows carry the union of
     the measures, and ``_set`` tells them apart. The efficiency measures
     (trips with a positive fare per mile) ride along as conditional
-    aggregates on the hour set. The result is bounded by the zone, hour,
-    weekday and passenger codes.
+    aggregates on the hour set, and the grand-total set (``all_trips``)
+    carries the means and standard deviations that standardise the
+    clustering features. The result is bounded by the zone, hour, weekday
+    and passenger codes.
     """
     ratio = F.try_divide(F.col("total_amount"), F.col("trip_distance"))
     positive = (ratio > 0) & ~F.isnan(ratio)
@@ -284,6 +287,8 @@ def strict_summary_grouping(trips: DataFrame) -> DataFrame:
         F.avg(F.when(positive, ratio)).alias("avg_fare_per_mile"),
         F.avg(F.when(positive, nan_to_null("speed_mph"))).alias("avg_speed"),
         F.count(F.when(positive, F.lit(1))).alias("efficient_trips"),
+        F.stddev_samp(nan_to_null("trip_distance")).alias("distance_std"),
+        F.stddev_samp(nan_to_null("trip_duration_minutes")).alias("duration_std"),
     )
     names = F.lit(None).cast("string")
     for name, keys in BUNDLE_SETS.items():
@@ -321,3 +326,13 @@ def strict_summaries(grouping: DataFrame) -> dict[str, DataFrame]:
             "pickup_hour", "avg_fare_per_mile", "avg_speed", F.col("efficient_trips").alias("trip_count")
         ).orderBy("pickup_hour"),
     }
+
+
+def feature_moments_from_grouping(grouping: DataFrame) -> tuple[list[tuple[float, float]], int]:
+    """Clustering feature moments (distance, duration, total) and the trip count from the grand-total set."""
+    row = grouping.where(F.col("_set") == "all_trips").first()
+    if row is None:
+        return [(None, None)] * 3, 0
+    moments = [(row["avg_distance"], row["distance_std"]), (row["avg_duration"], row["duration_std"]),
+               (row["avg_fare"], row["fare_std"])]
+    return moments, row["trip_count"]

@@ -106,7 +106,9 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
     grouping = summaries.strict_summary_grouping(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if advanced:
-            clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=ANALYSIS_COLUMNS)
+            moments, rows = summaries.feature_moments_from_grouping(grouping)
+            clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=ANALYSIS_COLUMNS,
+                                                 moments=moments, rows=rows)
             results = strict_results(cleaned, clustered, grouping)
             exports = [_writer(write_parquet, quality.sample_trips(clustered, sample_fraction, seed),
                                f"{output}/exports/clustered_sample.parquet")]

@@ -326,3 +326,14 @@ def test_csv_counts_written_as_decimals_keep_their_value(spark, tmp_dir):
     assert rows[0] == (1, 2, 161, 10.5)
     assert rows[1][:3] == (2, None, None) and math.isnan(rows[1][3])
     assert rows[2] == (2, 3, 7, None)
+
+
+def test_grouping_carries_the_clustering_moments(spark, odd_dir):
+    from taxilens.operators import clustering
+
+    strict = tables.cleaned_trips(spark, odd_dir, "strict")
+    moments, rows = summaries.feature_moments_from_grouping(summaries.strict_summary_grouping(strict))
+    direct, n = clustering.feature_stats(clustering.assemble_features(strict))
+    assert rows == n
+    for (m1, s1), (m2, s2) in zip(moments, direct):
+        assert m1 == pytest.approx(m2, rel=1e-12) and s1 == pytest.approx(s2, rel=1e-12)
