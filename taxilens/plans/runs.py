@@ -116,12 +116,12 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
             results = strict_results(cleaned, None, grouping)
             exports = []
         write_all(
-            [_writer(write_parquet, df.orderBy(*order), f"{output}/{name}.parquet") for name, df, order in results]
+            [_writer(write_parquet, _in_order(df, order), f"{output}/{name}.parquet") for name, df, order in results]
             + exports
         )
         written = [(name, spark.read.parquet(f"{output}/{name}.parquet"), order) for name, _, order in results]
         write_all(
-            [_writer(write_csv, df.orderBy(*order), f"{output}/csv/{name}.csv") for name, df, order in written]
+            [_writer(write_csv, _in_order(df, order), f"{output}/csv/{name}.csv") for name, df, order in written]
             + [_writer(write_json, result_report(written), f"{output}/analysis_report.json")]
         )
     finally:
@@ -139,6 +139,16 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
     )
 
 
+def _in_order(result: DataFrame, order: list) -> DataFrame:
+    """A bounded result table in its defined order, as one sorted partition.
+
+    Result tables hold at most one row per zone, route, hour or cluster, so
+    one task sorts them; this avoids the sampling job of a global sort and
+    writes one file per table.
+    """
+    return result.coalesce(1).sortWithinPartitions(*order)
+
+
 def _writer(sink, df: DataFrame, path: str):
     return lambda: sink(df, path)
 
