@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.operators.summaries import in_order
+
 FEATURES = ["trip_distance", "trip_duration_minutes", "total_amount"]
 
 
@@ -178,7 +180,7 @@ def cluster_stats(clustered: DataFrame) -> DataFrame:
             F.avg("total_amount").alias("avg_fare"),
             F.avg("trip_duration_minutes").alias("avg_duration"),
         )
-        .orderBy("prediction")
+        .transform(lambda t: in_order(t, "prediction"))
     )
 
 

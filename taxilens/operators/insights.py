@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.labels import cluster_summary_label, route_summary_label, weekday_name
-from taxilens.operators.summaries import ROUTE_KEYS, ranked
+from taxilens.operators.summaries import ROUTE_KEYS, in_order, ranked
 
 
 def top_routes(routes: DataFrame, k: int = 15) -> DataFrame:
@@ -74,7 +74,7 @@ def route_fare_histogram(routes: DataFrame, bins: int = 20) -> DataFrame:
             (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_high"),
             "route_count",
         )
-        .orderBy("bin")
+        .transform(lambda t: in_order(t, "bin"))
     )
 
 

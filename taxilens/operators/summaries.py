@@ -35,10 +35,27 @@ def rows() -> Column:
     return F.count(F.lit(1))
 
 
+def in_order(summary: DataFrame, *order) -> DataFrame:
+    """A keyed summary in the given order, sorted by one task.
+
+    Summaries hold at most one row per key (hour, weekday, zone, route), so
+    after the aggregation - which stays parallel - the rows are gathered into
+    one partition and sorted there. Unlike a global sort this needs no
+    sampling job, and it only ever applies to results bounded by key codes.
+    """
+    return summary.repartition(1).sortWithinPartitions(*order)
+
+
 def ranked(df: DataFrame, count_col: str, keys: list[str], limit: int | None = None) -> DataFrame:
-    """Order by ``count_col`` descending, ties by ascending keys; keep the first ``limit``."""
-    ordered = df.orderBy(F.desc(count_col), *[F.asc(k) for k in keys])
-    return ordered.limit(limit) if limit is not None else ordered
+    """Order a keyed summary by ``count_col`` descending, ties by ascending keys; keep the first ``limit``.
+
+    With a limit this plans as a single top-k; without one the whole
+    (key-bounded) summary is sorted by :func:`in_order`.
+    """
+    order = [F.desc(count_col), *[F.asc(k) for k in keys]]
+    if limit is not None:
+        return df.orderBy(*order).limit(limit)
+    return in_order(df, *order)
 
 
 def hot_routes(trips: DataFrame, min_trips: int = 5, limit: int | None = 100) -> DataFrame:
@@ -156,7 +173,7 @@ def hourly_traffic(trips: DataFrame) -> DataFrame:
             mean("trip_distance").alias("avg_distance"),
             mean("tip_percentage").alias("avg_tip_percentage"),
         )
-        .orderBy("pickup_hour")
+        .transform(lambda t: in_order(t, "pickup_hour"))
     )
 
 
@@ -169,7 +186,7 @@ def _hour_of_pickup(trips: DataFrame) -> DataFrame:
 def hourly_counts(trips: DataFrame) -> DataFrame:
     """Trips per hour of the pickup time (``hour``, ``trip_count``); hour order."""
     timed = basic_time_features(trips.where(F.col("tpep_pickup_datetime").isNotNull()))
-    return timed.groupBy("hour").agg(rows().alias("trip_count")).orderBy("hour")
+    return timed.groupBy("hour").agg(rows().alias("trip_count")).transform(lambda t: in_order(t, "hour"))
 
 
 def hourly_traffic_compact(trips: DataFrame) -> DataFrame:
@@ -178,7 +195,7 @@ def hourly_traffic_compact(trips: DataFrame) -> DataFrame:
         _hour_of_pickup(trips)
         .groupBy(F.col("hour").alias("pickup_hour"))
         .agg(F.count(nan_to_null("total_amount")).alias("trip_count"), mean("total_amount").alias("avg_fare"))
-        .orderBy("pickup_hour")
+        .transform(lambda t: in_order(t, "pickup_hour"))
     )
 
 
@@ -188,7 +205,7 @@ def hourly_traffic_raw(trips: DataFrame) -> DataFrame:
         _hour_of_pickup(trips)
         .groupBy("hour")
         .agg(rows().alias("trip_count"), mean("trip_distance").alias("avg_distance"))
-        .orderBy("hour")
+        .transform(lambda t: in_order(t, "hour"))
     )
 
 
@@ -197,7 +214,7 @@ def daily_traffic(trips: DataFrame) -> DataFrame:
     return (
         trips.groupBy("pickup_dayofweek")
         .agg(rows().alias("trip_count"), mean("total_amount").alias("avg_fare"), mean("tip_amount").alias("avg_tip"))
-        .orderBy("pickup_dayofweek")
+        .transform(lambda t: in_order(t, "pickup_dayofweek"))
     )
 
 
@@ -207,7 +224,7 @@ def passenger_stats(trips: DataFrame) -> DataFrame:
         trips.where(F.col("passenger_count").isNotNull())
         .groupBy("passenger_count")
         .agg(rows().alias("trip_count"), mean("total_amount").alias("avg_fare"), mean("trip_distance").alias("avg_distance"))
-        .orderBy("passenger_count")
+        .transform(lambda t: in_order(t, "passenger_count"))
     )
 
 
@@ -217,7 +234,7 @@ def passenger_stats_compact(trips: DataFrame) -> DataFrame:
         trips.where(F.col("passenger_count").isNotNull())
         .groupBy("passenger_count")
         .agg(rows().alias("trip_count"), mean("total_amount").alias("avg_fare"))
-        .orderBy("passenger_count")
+        .transform(lambda t: in_order(t, "passenger_count"))
     )
 
 
@@ -230,7 +247,7 @@ def efficiency_stats(fare_per_mile_trips: DataFrame) -> DataFrame:
             mean("speed_mph").alias("avg_speed"),
             rows().alias("trip_count"),
         )
-        .orderBy("pickup_hour")
+        .transform(lambda t: in_order(t, "pickup_hour"))
     )
 
 
@@ -317,14 +334,14 @@ def strict_summaries(grouping: DataFrame) -> dict[str, DataFrame]:
             part("dropoff_hotspots").select("DOLocationID", F.col("trip_count").alias("dropoff_count"), "avg_fare"),
             "dropoff_count", ["DOLocationID"], 50),
         "hourly_traffic": hours.select("pickup_hour", "trip_count", "avg_fare", "avg_distance",
-                                       "avg_tip_percentage").orderBy("pickup_hour"),
+                                       "avg_tip_percentage").transform(lambda t: in_order(t, "pickup_hour")),
         "daily_traffic": part("daily_traffic").select("pickup_dayofweek", "trip_count", "avg_fare",
-                                                      "avg_tip").orderBy("pickup_dayofweek"),
+                                                      "avg_tip").transform(lambda t: in_order(t, "pickup_dayofweek")),
         "passenger_stats": part("passenger_stats").where(F.col("passenger_count").isNotNull()).select(
-            "passenger_count", "trip_count", "avg_fare", "avg_distance").orderBy("passenger_count"),
+            "passenger_count", "trip_count", "avg_fare", "avg_distance").transform(lambda t: in_order(t, "passenger_count")),
         "efficiency_stats": hours.where(F.col("efficient_trips") > 0).select(
             "pickup_hour", "avg_fare_per_mile", "avg_speed", F.col("efficient_trips").alias("trip_count")
-        ).orderBy("pickup_hour"),
+        ).transform(lambda t: in_order(t, "pickup_hour")),
     }
 
 

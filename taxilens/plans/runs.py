@@ -349,7 +349,7 @@ def quarantine_trips(spark: SparkSession, trips: DataFrame, output: str) -> Data
     write_parquet(labelled, f"{output}/trips", partition_by=["status"])
     written = spark.read.parquet(f"{output}/trips")
     quarantined = written.where(F.col("status") == "quarantine").select(*TRIP_COLUMNS, "reason")
-    counts = quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("trip_count")).orderBy("reason")
+    counts = quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("trip_count"))
     write_json(counts, f"{output}/reason_counts.json")
     return quarantined
 
