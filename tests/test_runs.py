@@ -121,3 +121,31 @@ def test_job_matches_sql(spark, sf01, name):
     actual = spark_result(getattr(runs, name)(spark, sf01))
     expected = sql_result(duck(sf01), getattr(runs, f"{name.upper()}_SQL"))
     assert_same_rows(actual, expected)
+
+
+def test_scan_fails_on_a_missing_path(spark, tmp_dir):
+    from taxilens.sources.trips import scan_trip_parquet
+
+    with pytest.raises(Exception, match="PATH_NOT_FOUND|does not exist"):
+        scan_trip_parquet(spark, os.path.join(tmp_dir, "no-such-trips.parquet")).count()
+
+
+def test_report_samples_follow_each_tables_order(spark, sf001):
+    import json
+
+    from taxilens.operators.reporting import result_report
+
+    strict = tables.cleaned_trips(spark, sf001, "strict")
+    hourly = summaries.hourly_traffic(strict)
+    routes = summaries.hot_routes(strict)
+    report = {r.table_name: r for r in result_report([
+        ("hourly_traffic", hourly, [F.col("pickup_hour")]),
+        ("hot_routes", routes, [F.col("trip_count").desc(), F.col("PULocationID"), F.col("DOLocationID")]),
+    ]).collect()}
+    hours = [json.loads(j)["pickup_hour"] for j in report["hourly_traffic"].sample_rows]
+    assert hours == [r.pickup_hour for r in hourly.collect()][:3]
+    first = [json.loads(j) for j in report["hot_routes"].sample_rows]
+    expected = [r.asDict() for r in routes.collect()][:3]
+    assert [(d["PULocationID"], d["DOLocationID"], d["trip_count"]) for d in first] == [
+        (d["PULocationID"], d["DOLocationID"], d["trip_count"]) for d in expected]
+    assert report["hot_routes"].row_count == routes.count() and report["hot_routes"].column_count == 8
