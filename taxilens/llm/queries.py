@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm import bpe, exact, licenses, mixing
+from taxilens.llm import bpe, exact, langid, licenses, linededup, mixing, pseudonyms, topk, toxicity
 from taxilens.plans.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -24,6 +24,40 @@ def default_codec() -> bpe.BytePairCodec:
     return bpe.BytePairCodec(bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
 
 
+def held_out() -> Column:
+    """True for the fifth of documents that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 vectors of highest integer inner product for every hundredth vector."""
+    rows = topk.sparse_vectors(table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=1024)
+    found = topk.exact_top_k(rows.filter(F.col("id") % 100 == 0), rows, k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labelled ones that aren't held out."""
+    docs = table(spark, data_dir, "documents")
+    profiles = langid.learn_profiles(docs.filter(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), langid.identify_language(docs, profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def learnt_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of the labelled documents that aren't held out."""
+    labels = table(spark, data_dir, "labels").filter(~held_out())
+    return toxicity.learn_toxicity(table(spark, data_dir, "documents"), labels)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learnt from the labelled ones that aren't held out."""
+    docs = table(spark, data_dir, "documents")
+    score = toxicity.toxicity_score(docs, learnt_toxicity(spark, data_dir))
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; token count and hashes of ids and decoded bytes."""
     docs, codec = table(spark, data_dir, "documents"), default_codec()
@@ -36,6 +70,17 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms of the same format."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, os.environ.get("PSEUDONYM_KEY", "example key"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that stand in an earlier place."""
+    return linededup.drop_repeated_runs(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents equal but for white space, with the hash of each text without it."""
     docs = table(spark, data_dir, "documents")
