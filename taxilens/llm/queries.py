@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm import bpe, exact, langid, licenses, linededup, mixing, pseudonyms, topk, toxicity
+from taxilens.llm import bpe, exact, jaccard, langid, licenses, linededup, mixing, pseudonyms, topk, toxicity
 from taxilens.plans.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -81,6 +81,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return linededup.drop_repeated_runs(table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 90 % the same."""
+    return jaccard.near_duplicates(table(spark, data_dir, "documents"), shingle=3, percent=90)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents equal but for white space, with the hash of each text without it."""
     docs = table(spark, data_dir, "documents")
