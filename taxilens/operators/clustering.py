@@ -2,10 +2,9 @@
 
 The features are standardised with one global aggregate (a mean and a sample
 standard deviation per component; the six numbers come back to the Spark driver).
-MLlib's k-means|| seeds the centres from a uniform sample of bounded size
-(all rows when there are fewer), then exact Lloyd steps over every row -
-each one a single pass whose shuffle carries k partial sums per task - run
-until the assignment no longer changes. So every trip ends at its nearest
+Exact Lloyd steps over every row - each one a single pass whose shuffle
+carries k partial sums per start and task - run from several starts until the
+assignment no longer changes, and the cheapest fit is kept. So every trip ends at its nearest
 cluster mean and every cluster mean is the mean of all its members, while
 the number of full passes stays small however large the input. Clusters are
 numbered by ascending mean total.
@@ -13,9 +12,8 @@ numbered by ascending mean total.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,72 +74,81 @@ def assign_clusters(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
     return scaled.withColumn("prediction", nearest_centre("scaled_features", centres))
 
 
-def _cluster_means(assigned: DataFrame, k: int, width: int):
-    aggs = [F.avg(F.col("scaled_features")[j]).alias(f"c{j}") for j in range(width)]
-    total = F.avg(F.col("features")[width - 1]).alias("total")
-    rows = assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"), total, *aggs).collect()
-    means: list[list[float] | None] = [None] * k
-    sizes = [0] * k
-    totals: list[float | None] = [None] * k
-    for r in rows:
-        means[r["prediction"]] = [r[f"c{j}"] for j in range(width)]
-        sizes[r["prediction"]] = r["n"]
-        totals[r["prediction"]] = r["total"]
-    return means, sizes, totals
-
-
-def refine(scaled: DataFrame, centres: list[list[float]], max_steps: int = 100, tol: float = 1e-12):
-    """Exact Lloyd steps from ``centres`` until assignments and means stop changing.
-
-    Returns the centres and, per cluster, the mean of the last feature (the
-    total) over the members of the final assignment.
+#: Rows that starting centres are drawn from. The centres themselves are fitted on every row.
+START_ROWS = 2_000
+#: Draws of starting centres, and steps after which a fit that still moves is an error.
+STARTS = 24
+MOST_STEPS = 1_000
+
+
+def starting_centres(rows: np.ndarray, k: int, seed: int) -> list[list[list[float]]]:
+    """Distinct starts: k-means++ draws from a few rows, each moved to its optimum among them."""
+    random = np.random.default_rng(seed)
+    starts: list[np.ndarray] = []
+    for _ in range(STARTS):
+        centres = rows[random.integers(len(rows))][None, :]
+        while len(centres) < k:
+            apart = ((rows[:, None, :] - centres) ** 2).sum(axis=2).min(axis=1)
+            chance = apart / apart.sum() if apart.sum() > 0 else None
+            centres = np.vstack((centres, rows[random.choice(len(rows), p=chance)]))
+        for _ in range(30):
+            nearest = ((rows[:, None, :] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([rows[nearest == i].mean(axis=0) if (nearest == i).any() else centres[i] for i in range(k)])
+        centres = centres[np.lexsort(centres.T)]
+        if not any(np.allclose(centres, other, atol=0.05) for other in starts):
+            starts.append(centres)
+    return [centres.tolist() for centres in starts]
+
+
+def fit(scaled: DataFrame, k: int = 3, seed: int = 42) -> tuple[list[list[float]], list[float | None]]:
+    """k-means centres in scaled space and, per cluster, the mean of the last feature (the total).
+
+    Lloyd steps run over all rows from several starts at once: one aggregate
+    carries the sums of every start, so more starts don't take more passes. A
+    start is finished when no row changes its cluster; the one of least cost wins.
     """
-    k, width = len(centres), len(centres[0])
-    previous_sizes = None
-    totals: list[float | None] = [None] * k
-    for _ in range(max_steps):
-        means, sizes, totals = _cluster_means(assign_clusters(scaled, centres), k, width)
-        updated = [m if m is not None else c for m, c in zip(means, centres)]
-        shift = max(abs(a - b) for new, old in zip(updated, centres) for a, b in zip(new, old))
-        centres = updated
-        if shift <= tol or (sizes == previous_sizes and shift <= 1e-9):
-            break
-        previous_sizes = sizes
-    return centres, totals
-
-
-def refine_centres(scaled: DataFrame, centres: list[list[float]], max_steps: int = 100,
-                   tol: float = 1e-12) -> list[list[float]]:
-    """Exact Lloyd steps from ``centres`` until assignments and means stop changing."""
-    return refine(scaled, centres, max_steps, tol)[0]
-
-
-# Rows of the uniform sample the initial k-means fit sees at most.
-SEED_SAMPLE_ROWS = 500_000
-
-
-def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 100,
-                rows: int | None = None) -> list[list[float]]:
-    """k-means centres in scaled space: MLlib's k-means|| on a bounded sample, then exact Lloyd refinement on all rows."""
-    return fit(scaled, k, seed, max_iter, rows)[0]
-
-
-def fit(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 100, rows: int | None = None):
-    """Centres and per-cluster mean totals of the k-means fit (see :func:`fit_centres`)."""
-    rows = scaled.count() if rows is None else rows
-    seeding = scaled
-    if rows > SEED_SAMPLE_ROWS:
-        seeding = scaled.sample(withReplacement=False, fraction=SEED_SAMPLE_ROWS / rows, seed=seed)
-    vectors = seeding.select(array_to_vector("scaled_features").alias("v"))
-    # A near-zero tolerance lets MLlib's cheaper iterations run to the fixed
-    # point; the exact refinement then usually only confirms it in one pass.
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="v", predictionCol="p").fit(vectors)
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    return refine(scaled, centres)
+    first = scaled.orderBy(F.xxhash64("scaled_features"), "scaled_features").limit(START_ROWS)
+    rows = np.array([r[0] for r in first.select("scaled_features").collect()], dtype=float)
+    if not len(rows):
+        return [[0.0] * len(FEATURES) for _ in range(k)], [None] * k
+    width, v = rows.shape[1], F.col("scaled_features")
+    moving = {i: (centres, None) for i, centres in enumerate(starting_centres(rows, k, seed))}
+    finished = []
+    for _ in range(MOST_STEPS):
+        sums = []
+        for i, (centres, before) in moving.items():
+            here = F.col(f"p{i}")
+            changed = F.lit(True) if before is None else here != F.col(f"b{i}")
+            sums += [F.count_if(changed).alias(f"changed{i}")]
+            away = F.element_at(F.array(*[sum(F.pow(v[j] - c[j], 2) for j in range(width)) for c in centres]), here + 1)
+            sums += [F.sum(away).alias(f"cost{i}")]
+            for c in range(k):
+                mine = here == c
+                sums += [F.avg(F.when(mine, v[j])).alias(f"m{i}_{c}_{j}") for j in range(width)]
+                sums += [F.avg(F.when(mine, F.col("features")[width - 1])).alias(f"t{i}_{c}")]
+        near = {f"p{i}": nearest_centre("scaled_features", now) for i, (now, _) in moving.items()}
+        near |= {f"b{i}": nearest_centre("scaled_features", old) for i, (_, old) in moving.items() if old is not None}
+        found = scaled.withColumns(near).agg(*sums).first()
+        for i, (centres, _) in list(moving.items()):
+            if not found[f"changed{i}"]:
+                finished.append((found[f"cost{i}"], centres, [found[f"t{i}_{c}"] for c in range(k)]))
+                del moving[i]
+                continue
+            means = [[found[f"m{i}_{c}_{j}"] for j in range(width)] for c in range(k)]
+            moving[i] = [m if m[0] is not None else old for m, old in zip(means, centres)], centres
+        if not moving:
+            _, centres, totals = min(finished, key=lambda f: f[0])
+            return centres, totals
+    raise RuntimeError(f"clusters still change after {MOST_STEPS} steps")
+
+
+def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42) -> list[list[float]]:
+    """The centres of :func:`fit`."""
+    return fit(scaled, k, seed)[0]
 
 
 def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str] | None = None,
-                  moments: list[tuple[float, float]] | None = None, rows: int | None = None) -> DataFrame:
+                  moments: list[tuple[float, float]] | None = None) -> DataFrame:
     """Cleaned trips with ``prediction`` 0..k-1, clusters numbered by ascending mean total.
 
     Returns the three raw features, any ``keep`` columns and ``prediction``.
@@ -151,12 +158,12 @@ def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str]
     """
     keep = [c for c in (keep or []) if c not in FEATURES]
     features = assemble_features(trips, keep)
-    if moments is None or rows is None:
-        # Callers that already aggregated the trips pass these in and save a pass.
-        moments, rows = feature_stats(features)
+    if moments is None:
+        # Callers that already aggregated the trips pass them in and save a pass.
+        moments, _ = feature_stats(features)
     scaled = scale_features(features.select("features"), moments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres, totals = fit(scaled, k, seed, rows=rows)
+        centres, totals = fit(scaled, k, seed)
         # Number clusters by ascending mean total; empty clusters go last.
         ranking = sorted(range(len(centres)), key=lambda i: (totals[i] is None, totals[i] or 0.0, i))
         ordered = [centres[i] for i in ranking]

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.features import nan_to_null
-from taxilens.operators.joins import broadcast_if_bounded
 from taxilens.operators.summaries import ROUTE_KEYS, ranked
 from taxilens.schema import ZONE_COLUMNS
 from taxilens.session import shared_root
@@ -27,7 +26,7 @@ HEADER_RULES = [
 ]
 
 # Integer ids, or numbers with only zeros after the point.
-ZONE_ID_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
+ZONE_ID_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
 
 # Base point and step of the deterministic placement of zones without coordinates.
 IMPUTE_BASE_LAT = 40.7128
@@ -218,18 +217,14 @@ def borough_zone_counts(zones: DataFrame) -> DataFrame:
 def hotspot_geo(hotspots: DataFrame, centroids: DataFrame, side: str = "pickup") -> DataFrame:
     """Top zones placed on the map; zones without a point (or unknown ids) are dropped."""
     key, count_col = ("PULocationID", "pickup_count") if side == "pickup" else ("DOLocationID", "dropoff_count")
-    points = broadcast_if_bounded(
-        centroids.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
-            F.col("location_id").alias(key), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
-        )
+    points = centroids.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        F.col("location_id").alias(key), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
     )
     return hotspots.join(points, key, "inner").select("lat", "lon", count_col, key)
 
 
 def _boroughs(centroids: DataFrame, key: str, name: str) -> DataFrame:
-    return broadcast_if_bounded(
-        centroids.select(F.col("location_id").alias(key), F.col("borough").alias(name))
-    )
+    return centroids.select(F.col("location_id").alias(key), F.col("borough").alias(name))
 
 
 def borough_flows(trips: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -248,7 +243,7 @@ def borough_flows(trips: DataFrame, centroids: DataFrame) -> DataFrame:
         F.sum(dist).alias("dist_sum"),
         F.count(dist).alias("dist_n"),
     )
-    lookup = broadcast_if_bounded(centroids.select("location_id", "borough"))
+    lookup = centroids.select("location_id", "borough")
     pickup = lookup.select(F.col("location_id").alias("PULocationID"), F.col("borough").alias("pickup_borough"))
     dropoff = lookup.select(F.col("location_id").alias("DOLocationID"), F.col("borough").alias("dropoff_borough"))
     named = per_route.join(pickup, "PULocationID", "left").join(dropoff, "DOLocationID", "left")

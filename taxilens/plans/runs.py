@@ -106,9 +106,9 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
     grouping = summaries.strict_summary_grouping(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if advanced:
-            moments, rows = summaries.feature_moments_from_grouping(grouping)
+            moments, _ = summaries.feature_moments_from_grouping(grouping)
             clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=ANALYSIS_COLUMNS,
-                                                 moments=moments, rows=rows)
+                                                 moments=moments)
             results = strict_results(cleaned, clustered, grouping)
             exports = [_writer(write_parquet, quality.sample_trips(clustered, sample_fraction, seed),
                                f"{output}/exports/clustered_sample.parquet")]
@@ -259,16 +259,17 @@ def build_zone_lookup(spark: SparkSession, candidates: list[str], output: str) -
     raw = scan_zones(spark, candidates)
     processed = zones.fill_zone_coordinates(zones.normalize_zones(raw))
     write_csv(processed, f"{output}/taxi_zones_processed.csv")
-    built = spark.read.option("header", "true").schema(
-        "location_id int, borough string, zone_name string, latitude double, longitude double, is_imputed boolean"
-    ).csv(f"{output}/taxi_zones_processed.csv")
     order = F.monotonically_increasing_id()
-    centroids = zones.zone_centroids(built.withColumn("_order", order), ["_order"])
-    mapping = zones.zone_mapping_json(zones.zone_mapping(centroids))
-    mapping.coalesce(1).write.mode("overwrite").text(f"{output}/zone_mapping.json")
+    centroids = zones.zone_centroids(processed.withColumn("_order", order), ["_order"])
+    write_zone_mapping(zones.zone_mapping(centroids), f"{output}/zone_mapping.json")
     return processed
 
 
+def write_zone_mapping(mapping: DataFrame, path: str) -> None:
+    """Write the zone mapping as one JSON object keyed by zone id."""
+    zones.zone_mapping_json(mapping).coalesce(1).write.mode("overwrite").text(path)
+
+
 def load_bundle(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list[str]]:
     """Every readable result table (``*.parquet`` or ``*.csv`` entry) of ``folder``.
 
@@ -347,7 +348,7 @@ def quarantine_trips(spark: SparkSession, trips: DataFrame, output: str) -> Data
         "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     write_parquet(labelled, f"{output}/trips", partition_by=["status"])
-    written = spark.read.parquet(f"{output}/trips")
+    written = spark.read.schema(labelled.schema).parquet(f"{output}/trips")
     quarantined = written.where(F.col("status") == "quarantine").select(*TRIP_COLUMNS, "reason")
     counts = quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("trip_count"))
     write_json(counts, f"{output}/reason_counts.json")
@@ -414,18 +415,21 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run report rows of the eight strict result tables."""
-    cleaned = tables.cleaned_trips(spark, data_dir, "strict").select(*ANALYSIS_COLUMNS)
-    clustered = clustering.cluster_trips(cleaned, k=3, seed=42)
-    return result_report(strict_results(cleaned, clustered))
+    """The run report rows of the eight strict result tables.
+
+    They come from a whole run, which summarises the trips in one pass and
+    records its start time and elapsed seconds in ``run_info.json``.
+    """
+    output = run_folder(spark, "report")
+    run_trip_analysis(spark, data_dir, output, TRIP_FILES)
+    return spark.read.schema(REPORT_SCHEMA).json(f"{output}/analysis_report.json")
 
 
 def sink_results_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the route summary as Parquet (twice, overwriting) and read it back."""
+    """Write the route summary as Parquet and read it back."""
     target = run_folder(spark, "sink-parquet") + "/hot_routes.parquet"
     routes = summaries.hot_routes(tables.cleaned_trips(spark, data_dir, "strict"))
     write_parquet(routes, target)
-    write_parquet(routes, target)
     return spark.read.parquet(target)
 
 

@@ -8,6 +8,7 @@ from taxilens.operators import sketches, summaries, zones
 from taxilens.plans import tables
 from taxilens.plans.sql_base import STRICT_CTE
 from taxilens.plans.trip_queries import DROPOFF_HOTSPOTS_SELECT, PICKUP_HOTSPOTS_SELECT
+from taxilens.session import run_folder
 
 
 def centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +84,13 @@ ZONE_CENTROIDS_SQL = _CENTROIDS + "SELECT * FROM centroids"
 
 
 def zone_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone id to lat, lon, borough and zone for zones with usable coordinates."""
-    return zones.zone_mapping(centroids(spark, data_dir))
+    """Zone id to lat, lon, borough and zone for zones with usable coordinates.
+
+    The same content is written as one JSON object, ``zone_mapping.json``, to a folder of the run.
+    """
+    mapping = zones.zone_mapping(centroids(spark, data_dir))
+    zones.zone_mapping_json(mapping).coalesce(1).write.text(f"{run_folder(spark, 'zones')}/zone_mapping.json")
+    return mapping
 
 
 ZONE_MAPPING_SQL = _CENTROIDS + """

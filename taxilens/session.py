@@ -46,7 +46,7 @@ def build_session(app_name: str = "taxilens", master: str | None = None, **conf:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,9 +57,11 @@ def shared_root(spark: SparkSession) -> str:
     temporary folder, which it also registers as its checkpoint folder.
     """
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
+    checkpoint = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not checkpoint:
+            spark.sparkContext.setCheckpointDir(f"{configured.rstrip('/')}/checkpoints")
         return configured.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
     if _is_local(spark):

@@ -24,7 +24,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Write headed CSV to ``path``, replacing any earlier copy.
 
-    Doubles are written in full precision and NULL as an empty field.
+    Doubles are written in full precision, NULL as an empty field and empty text
+    as ``""``. Text keeps its edge spaces; quotes in it are doubled.
     ``single_file`` gathers the rows into one file and is meant for bounded
     summaries only.
     """
@@ -34,6 +35,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("escape", '"')
         .csv(path)
     )
     return path

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,25 +89,35 @@ def scan_trip_parquet(spark: SparkSession, path: str | Iterable[str]) -> DataFra
 def _scan_by_schema(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read files grouped by their own schema, conform each group, stack the groups by name.
 
-    The footers are read once per file on the Spark driver; there are as many
-    groups (and scans in the plan) as distinct file schemas, not as files.
+    There are as many groups (and scans in the plan) as distinct file schemas,
+    not as files.
     """
+    groups = _grouped(spark, paths, lambda f: spark.read.parquet(f).schema.simpleString())
+    parts = [conform(spark.read.parquet(*files), TRIP_SCHEMA) for files in groups]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _grouped(spark: SparkSession, paths: list[str], shape: Callable[[str], str]) -> list[list[str]]:
+    """The files under ``paths`` grouped by ``shape``, which is looked up for many files at a time."""
+    files = [f for p in paths for f in leaf_files(spark, p)]
     groups: dict[str, list[str]] = {}
-    for p in paths:
-        for file_path in leaf_files(spark, p):
-            schema = spark.read.parquet(file_path).schema.simpleString()
-            groups.setdefault(schema, []).append(file_path)
-    parts = [conform(spark.read.parquet(*files), TRIP_SCHEMA) for _, files in sorted(groups.items())]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for name, file_path in zip(pool.map(shape, files), files, strict=True):
+            groups.setdefault(name, []).append(file_path)
+    return [members for _, members in sorted(groups.items())]
+
 
+def _read_csv(spark: SparkSession, paths: list[str], infer_schema: bool = False) -> DataFrame:
+    """Headed CSV files stacked by column name.
 
-def _read_csv_text(spark: SparkSession, paths: list[str]) -> DataFrame:
-    # Every field is read as text and cast by header name, so files whose
-    # columns come in another order still line up.
-    return spark.read.option("header", "true").option("inferSchema", "false").csv(paths)
+    Spark takes one header for all files of a read, so files are read in one
+    group per distinct header. Fields stay text unless ``infer_schema`` is set.
+    """
+    reader = spark.read.option("header", "true").option("inferSchema", str(infer_schema).lower())
+    groups = _grouped(spark, paths, lambda f: str(spark.read.option("header", "true").csv(f).columns))
+    if not groups:
+        return reader.csv(paths)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [reader.csv(files) for files in groups])
 
 
 def scan_trip_csv(spark: SparkSession, path: str | Iterable[str], infer_schema: bool = False) -> DataFrame:
@@ -116,11 +128,7 @@ def scan_trip_csv(spark: SparkSession, path: str | Iterable[str], infer_schema:
     guess the types first, which costs an extra pass over the files.
     """
     paths = _paths(path)
-    if infer_schema:
-        raw = spark.read.option("header", "true").option("inferSchema", "true").csv(paths)
-    else:
-        raw = _read_csv_text(spark, paths)
-    return conform(raw, TRIP_SCHEMA)
+    return conform(_read_csv(spark, paths, infer_schema), TRIP_SCHEMA)
 
 
 def scan_trip_folder(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
@@ -161,8 +169,7 @@ def scan_trip_extract(spark: SparkSession, path: str | Iterable[str], fmt: str =
     """
     paths = _paths(path)
     if fmt == "csv":
-        reader = spark.read.option("header", "true")
-        raw = reader.option("inferSchema", "true").csv(paths) if infer_schema else _read_csv_text(spark, paths)
+        raw = _read_csv(spark, paths, infer_schema)
     else:
         raw = spark.read.parquet(*paths)
     return conform(raw, EXTRACT_SCHEMA)
@@ -181,7 +188,7 @@ def read_zones(spark: SparkSession, path: str | Iterable[str]) -> DataFrame:
 def read_any(spark: SparkSession, path: str) -> DataFrame:
     """Read one table by suffix: Parquet, or headed CSV with inferred types."""
     if path.rstrip("/").lower().endswith(".csv"):
-        return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
+        return _read_csv(spark, [path], infer_schema=True)
     return spark.read.parquet(path)
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from taxilens.operators import clustering, fares
@@ -61,15 +64,15 @@ def test_cluster_trips_is_a_lloyd_fixed_point(spark, sf01):
     assert mismatched == 0
 
 
-def test_cluster_cost_close_to_best_restart(spark, sf01):
-    strict = tables.cleaned_trips(spark, sf01, "strict")
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_cluster_cost_close_to_best_restart(spark, folder):
+    """The fit costs at most 1.05 times the best of ten seeded MLlib fits."""
+    strict = tables.cleaned_trips(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "strict")
     scaled = clustering.scale_features(clustering.assemble_features(strict)).cache()
     ours = clustering.fit_centres(scaled, 3, 42)
     ours_cost = clustering.within_cluster_ss(clustering.assign_clusters(scaled, ours), ours)
-    best = math.inf
-    for seed in range(10):
-        centres = clustering.fit_centres(scaled, 3, seed)
-        best = min(best, clustering.within_cluster_ss(clustering.assign_clusters(scaled, centres), centres))
+    vectors = scaled.select(array_to_vector("scaled_features").alias("features")).cache()
+    best = min(KMeans(k=3, seed=seed, maxIter=100).fit(vectors).summary.trainingCost for seed in range(10))
     assert ours_cost <= 1.05 * best
 
 
