@@ -90,8 +90,12 @@ def _sketched(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     return docs.select("id", sketch("text").alias("s")).select("id", "s.*")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` that are at least ``percent`` % similar."""
+def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose texts are at least ``percent`` % similar; only these texts' sets are built."""
+
+    @F.arrow_udf("array<bigint>")
+    def items(texts: pa.Array) -> pa.Array:
+        return _lists([text_set(t.as_py(), shingle).view(np.int64) for t in texts])
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -102,8 +106,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
+    pairs = cut_lineage(pairs)
+    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    if ids.count() <= MOST_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    sets = cut_lineage(docs.join(ids, "id", "left_semi").select("id", items("text").alias("items")))
     left, right = (sets.select(F.col("id").alias(c), F.col("items").alias(f"set_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").filter(similar("set_a", "set_b")).select("a", "b")
+    return cut_lineage(pairs.join(left, "a").join(right, "b").filter(similar("set_a", "set_b")).select("a", "b"))
 
 
 def _bits_apart(a: str, b: str) -> Column:
@@ -111,6 +120,13 @@ def _bits_apart(a: str, b: str) -> Column:
     return sum(apart[1:], apart[0])
 
 
+def _may_be_similar(percent: int) -> Column:
+    """False if the sizes or bit sketches of the sets ``_a`` and ``_b`` rule out that they are similar enough."""
+    most = (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    return sizes & (_bits_apart("bits_a", "bits_b") * (100 + percent) <= most)
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -134,37 +150,26 @@ def near_duplicates(
     shared = cut_lineage(rows.join(common, "key"))
     typical = shared.groupBy("id").agg(F.sum("count").alias("weight"))
     hubs = shared.join(typical, "id").groupBy("key").agg(F.max(F.struct("weight", "id")).alias("hub")).select("key", "hub.id")
+    sketches = filled.select("id", "n", "bits").join(typical.select("id"), "id", "left_semi")
+    of = {c: sketches.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab"}
     first = shared.select("key", F.col("id").alias("a")).join(hubs.withColumnRenamed("id", "b"), "key")
     first = first.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    candidates = cut_lineage(typical.select("id"))
-    if candidates.count() <= MOST_BROADCAST_IDS:
-        candidates = F.broadcast(candidates)
-
-    @F.arrow_udf("array<bigint>")
-    def items(texts: pa.Array) -> pa.Array:
-        return _lists([text_set(t.as_py(), shingle).view(np.int64) for t in texts])
-
-    sets = cut_lineage(docs.join(candidates, "id", "left_semi").select("id", items("text").alias("items")))
-    links = cut_lineage(_verified(first, sets, percent))
+    first = first.join(of["a"], "a").join(of["b"], "b").filter(_may_be_similar(percent)).select("a", "b")
+    links = _verified(first, docs, shingle, percent)
 
     groups = connected_components(links)
     apart = shared.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = apart.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
-    sketches = filled.select("id", "n", "bits").join(candidates, "id", "left_semi")
     apart = cut_lineage(apart.join(open_keys, "key", "left_semi").join(sketches, "id"))
     left, right = (apart.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "bits")]) for s in "ab")
-    most = (F.col("n_a") + F.col("n_b")) * (100 - percent)
     second = left.join(
         right,
         (left["key"] == right["key"])
         & (F.col("id_a") < F.col("id_b"))
         & (F.col("component_a") != F.col("component_b"))
-        & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        & (_bits_apart("bits_a", "bits_b") * (100 + percent) <= most),
+        & _may_be_similar(percent),
     )
-    second = second.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-    more = _verified(second.join(first, ["a", "b"], "left_anti"), sets, percent)
+    more = _verified(second.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), docs, shingle, percent)
 
     equal = filled.groupBy("n", "same").agg(F.min("id").alias("node"))
     found = connected_components(links.union(more)).select(F.col("id").alias("node"), "component")
