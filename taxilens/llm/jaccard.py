@@ -159,17 +159,19 @@ def near_duplicates(
 
     groups = connected_components(links)
     apart = shared.select("key", "id").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_keys = apart.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
-    apart = cut_lineage(apart.join(open_keys, "key", "left_semi").join(sketches, "id"))
-    left, right = (apart.select("key", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "bits")]) for s in "ab")
-    second = left.join(
-        right,
-        (left["key"] == right["key"])
-        & (F.col("id_a") < F.col("id_b"))
-        & (F.col("component_a") != F.col("component_b"))
-        & _may_be_similar(percent),
+    members = apart.groupBy("key", "component").count()
+    largest = members.groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("groups"))
+    largest = largest.filter("groups > 1").select("key", F.col("most.component").alias("largest"))
+    apart = cut_lineage(apart.join(largest, "key").join(sketches, "id"))
+    # One text of a pair is always outside the piece's largest group, so that group never meets itself.
+    left, right = (apart.select("key", "largest", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "component", "n", "bits")]) for s in "ab")
+    second = left.filter("component_a != largest").drop("largest").join(right, "key").filter(
+        (F.col("component_a") != F.col("component_b"))
+        & ((F.col("id_a") < F.col("id_b")) | (F.col("component_b") == F.col("largest")))
+        & _may_be_similar(percent)
     )
-    more = _verified(second.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct(), docs, shingle, percent)
+    second = second.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    more = _verified(second, docs, shingle, percent)
 
     equal = filled.groupBy("n", "same").agg(F.min("id").alias("node"))
     found = connected_components(links.union(more)).select(F.col("id").alias("node"), "component")

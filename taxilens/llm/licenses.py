@@ -70,14 +70,12 @@ class NoticeFinder:
             hits = sorted(set(hits))
             spans = [(at + 1, at + len(phrase) - 1, 0) for at in hits if at >= 0 and line.startswith(phrase, at)]
             if notice.edits:
-                exact = len(spans)
                 for at in hits:
                     window = max(0, at - notice.edits), at + len(phrase) + notice.edits
                     if any(s < window[1] and window[0] < e for s, e, _ in spans):
                         continue
                     if m := fuzzy.search(line, *window):
                         spans.append((m.start(), m.end(), sum(m.fuzzy_counts)))
-                assert exact <= len(spans)
             for start, end, edits in spans:
                 first = line.count(b" ", 0, start + (line[start] == 32)) - 1
                 found.append((notice.label, first, first + line[start:end].strip().count(b" "), edits))
