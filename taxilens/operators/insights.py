@@ -7,7 +7,7 @@ global minimum or maximum beside each row never see trip-sized data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.labels import cluster_summary_label, route_summary_label, weekday_name
@@ -19,24 +19,18 @@ def top_routes(routes: DataFrame, k: int = 15) -> DataFrame:
     return ranked(routes, "trip_count", ROUTE_KEYS, k)
 
 
-def top_zones(pickups: DataFrame, dropoffs: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` busiest pickup and drop-off zones, one row per side and zone with its rank."""
+def top_zones(trips: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest pickup and drop-off zones, one row per side and zone with its rank.
 
-    def side(df: DataFrame, name: str, key: str, count_col: str) -> DataFrame:
-        w = Window.partitionBy("side").orderBy(F.desc("trip_count"), F.asc("location_id"))
-        return (
-            ranked(df, count_col, [key], k)
-            .select(
-                F.lit(name).alias("side"),
-                F.col(key).alias("location_id"),
-                F.col(count_col).alias("trip_count"),
-            )
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-        )
-
-    return side(pickups, "pickup", "PULocationID", "pickup_count").unionByName(
-        side(dropoffs, "dropoff", "DOLocationID", "dropoff_count")
-    )
+    Every trip counts for its two zones in one pass over the trips; counting starts in the scan tasks.
+    """
+    ends = F.array(*[
+        F.struct(F.lit(side).alias("side"), F.col(key).alias("location_id"))
+        for side, key in zip(("pickup", "dropoff"), ROUTE_KEYS)
+    ])
+    counts = trips.select(F.inline(ends)).groupBy("side", "location_id").agg(F.count(F.lit(1)).alias("trip_count"))
+    busiest = Window.partitionBy("side").orderBy(F.desc("trip_count"), F.asc("location_id"))
+    return counts.withColumn("rank", F.row_number().over(busiest).cast("int")).where(F.col("rank") <= k)
 
 
 def peak_hour(hourly: DataFrame) -> DataFrame:
@@ -100,16 +94,16 @@ def distance_fare_corr(routes: DataFrame) -> DataFrame:
 def route_value_ranges(routes: DataFrame, pad: float = 0.15) -> DataFrame:
     """Padded axis ranges of mean distance and mean fare: ``[max(0, lo - p), hi + p]``, p = pad x span."""
 
-    def one(measure: str) -> DataFrame:
+    def one(measure: str) -> Column:
         lo, hi = F.min(measure), F.max(measure)
         p = F.lit(pad) * (hi - lo)
-        return routes.agg(
+        return F.struct(
             F.lit(measure).alias("measure"),
             F.greatest(F.lit(0.0), lo - p).alias("range_low"),
             (hi + p).alias("range_high"),
         )
 
-    return one("avg_distance").unionByName(one("avg_fare"))
+    return routes.agg(F.array(one("avg_distance"), one("avg_fare")).alias("ranges")).select(F.inline("ranges"))
 
 
 def relative_volume(summary: DataFrame, keys: list[str] | None = None, scale: float = 20.0) -> DataFrame:

@@ -38,10 +38,9 @@ def rows() -> Column:
 def in_order(summary: DataFrame, *order) -> DataFrame:
     """A keyed summary in the given order, sorted by one task.
 
-    Summaries hold at most one row per key (hour, weekday, zone, route), so
-    after the aggregation - which stays parallel - the rows are gathered into
-    one partition and sorted there. Unlike a global sort this needs no
-    sampling job, and it only ever applies to results bounded by key codes.
+    For summaries that have few keys whatever the input (hours, weekdays).
+    The aggregation stays parallel; then its rows are gathered into one
+    partition and sorted there, which needs no sampling job as a global sort does.
     """
     return summary.repartition(1).sortWithinPartitions(*order)
 
@@ -49,13 +48,12 @@ def in_order(summary: DataFrame, *order) -> DataFrame:
 def ranked(df: DataFrame, count_col: str, keys: list[str], limit: int | None = None) -> DataFrame:
     """Order a keyed summary by ``count_col`` descending, ties by ascending keys; keep the first ``limit``.
 
-    With a limit this plans as a single top-k; without one the whole
-    (key-bounded) summary is sorted by :func:`in_order`.
+    With a limit this plans as a single top-k. Without one the summary gets a
+    distributed sort, as nothing bounds the number of zone ids in the input.
     """
     order = [F.desc(count_col), *[F.asc(k) for k in keys]]
-    if limit is not None:
-        return df.orderBy(*order).limit(limit)
-    return in_order(df, *order)
+    ordered = df.orderBy(*order)
+    return ordered if limit is None else ordered.limit(limit)
 
 
 def hot_routes(trips: DataFrame, min_trips: int = 5, limit: int | None = 100) -> DataFrame:
@@ -78,14 +76,19 @@ def hot_routes(trips: DataFrame, min_trips: int = 5, limit: int | None = 100) ->
     return ranked(agg, "trip_count", ROUTE_KEYS, limit)
 
 
-def hot_routes_plain(trips: DataFrame, limit: int | None = 100, min_trips: int | None = None) -> DataFrame:
-    """Busiest routes with count and mean distance, fare and tip (basic and minimal runs)."""
-    agg = trips.groupBy(*ROUTE_KEYS).agg(
+def route_means(trips: DataFrame) -> DataFrame:
+    """Trips per route with mean distance, fare and tip, in no order."""
+    return trips.groupBy(*ROUTE_KEYS).agg(
         rows().alias("trip_count"),
         mean("trip_distance").alias("avg_distance"),
         mean("total_amount").alias("avg_fare"),
         mean("tip_amount").alias("avg_tip"),
     )
+
+
+def hot_routes_plain(trips: DataFrame, limit: int | None = 100, min_trips: int | None = None) -> DataFrame:
+    """Busiest routes with count and mean distance, fare and tip (basic and minimal runs)."""
+    agg = route_means(trips)
     if min_trips is not None:
         agg = agg.where(F.col("trip_count") > min_trips)
     return ranked(agg, "trip_count", ROUTE_KEYS, limit)

@@ -261,22 +261,17 @@ def borough_flows(trips: DataFrame, centroids: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_routes(trips: DataFrame, centroids: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_routes(trips: DataFrame, centroids: DataFrame, log_size: int = 13) -> DataFrame:
     """Estimated distinct directed routes per pickup borough, plus an ``ALL`` row.
 
-    Trips are first reduced to their distinct routes (a partial aggregate in
-    every task, so a pickup zone holding a third of all trips costs one row
-    per route and task). Only those route rows meet the zone table, and a
-    HyperLogLog++ sketch per borough counts them.
+    Scan tasks fill one HyperLogLog sketch (``2 ** log_size`` registers) per pickup zone, so a zone holding a third
+    of all trips costs one sketch per task. Only these sketches meet the zone table, to be merged per borough.
     """
-    routes = trips.select(*ROUTE_KEYS).distinct()
-    named = routes.join(_boroughs(centroids, "PULocationID", "borough"), "PULocationID", "left")
+    route = F.shiftleft(F.col("PULocationID").cast("long"), 32) + F.col("DOLocationID")
+    per_zone = trips.groupBy("PULocationID").agg(F.hll_sketch_agg(route, log_size).alias("sketch"))
+    named = per_zone.join(_boroughs(centroids, "PULocationID", "borough"), "PULocationID", "left")
     named = named.withColumn("borough", F.coalesce("borough", F.lit("Unknown")))
-    sketch = named.rollup("borough").agg(
-        F.approx_count_distinct(F.struct(*ROUTE_KEYS), rsd).alias("route_count"),
-        F.grouping("borough").alias("_total"),
-    )
-    return sketch.select(
-        F.when(F.col("_total") == 1, F.lit("ALL")).otherwise(F.col("borough")).alias("borough"),
-        F.col("route_count").cast("bigint").alias("route_count"),
+    merged = named.rollup("borough").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("route_count"), F.grouping("borough").alias("_total")
     )
+    return merged.select(F.when(F.col("_total") == 1, F.lit("ALL")).otherwise(F.col("borough")).alias("borough"), "route_count")

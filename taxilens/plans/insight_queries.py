@@ -36,8 +36,7 @@ TOP_ROUTES_SQL = _HOT + "SELECT * FROM hot ORDER BY trip_count DESC, PULocationI
 
 def top_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 busiest pickup and drop-off zones with their ranks."""
-    strict = tables.cleaned_trips(spark, data_dir, "strict")
-    return insights.top_zones(summaries.pickup_hotspots(strict), summaries.dropoff_hotspots(strict), 10)
+    return insights.top_zones(tables.cleaned_trips(spark, data_dir, "strict"), 10)
 
 
 TOP_ZONES_SQL = STRICT_CTE + f"""

@@ -193,8 +193,13 @@ def remote_hot_routes(spark: SparkSession, input_uri: str, output_uri: str, limi
     Returns the written routes (read back) and the number of cleaned rows.
     """
     cleaned = clean(scan_trip_parquet(spark, input_uri), "minimal")
-    write_parquet(summaries.hot_routes_plain(cleaned, limit=limit), output_uri)
-    cleaned_rows = cleaned.count()
+    # Every cleaned trip belongs to one route, so the routes' counts add up to the cleaned rows.
+    routes = summaries.route_means(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_parquet(summaries.ranked(routes, "trip_count", summaries.ROUTE_KEYS, limit), output_uri)
+        cleaned_rows = routes.agg(F.coalesce(F.sum("trip_count"), F.lit(0))).first()[0]
+    finally:
+        routes.unpersist()
     log.info("cleaned rows: %d", cleaned_rows)
     return spark.read.parquet(output_uri), cleaned_rows
 

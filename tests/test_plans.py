@@ -57,3 +57,10 @@ def test_summary_bundle_scans_once(spark, sf001):
     text = plan(summaries.strict_summary_grouping(strict))
     assert len(re.findall(r"\(\d+\) Scan parquet", text)) == 1
     assert "Expand" in text
+
+
+@pytest.mark.parametrize(
+    "query", [insight_queries.top_zones, insight_queries.route_value_ranges, zone_queries.approx_distinct_routes]
+)
+def test_trips_are_scanned_once(spark, sf001, query):
+    assert len(re.findall(r"Location: \w+ \[[^\]]*yellow_trips", plan(query(spark, sf001)))) == 1
