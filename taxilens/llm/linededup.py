@@ -16,7 +16,7 @@ from taxilens.llm.words import mix
 #: A shared run of ``RUN + WINDOW - 1`` lines has a fingerprint for certain.
 RUN = 2
 WINDOW = 2
-#: Words from which a single line counts as a passage of its own.
+#: Words from which a single line counts as a passage of its own, and a run of ``RUN`` lines always has a fingerprint.
 LONG_LINE = 50
 
 
@@ -27,15 +27,20 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(hashes, dtype=np.uint64), np.array([len(words) for words in lines], dtype=np.int64)
 
 
-def winnow(hashes: np.ndarray, words: np.ndarray) -> dict[int, int]:
-    """Fingerprints by position: the smallest hash of each window of runs (ties: the last), and every long line."""
-    picks = {int(i): int(hashes[i]) for i in np.flatnonzero(words >= LONG_LINE)}
+def winnow(hashes: np.ndarray, words: np.ndarray) -> dict[tuple[int, int], int]:
+    """Fingerprints by position and number of lines.
+
+    Every line and every run of ``LONG_LINE`` words has one, and the smallest hash of each window of runs (ties: the last).
+    """
+    picks = {(int(i), 1): int(hashes[i]) for i in np.flatnonzero(words >= LONG_LINE)}
     if len(hashes) >= RUN:
         runs = mix(sum(hashes[i : len(hashes) - RUN + 1 + i] * np.uint64(2 * i + 3) for i in range(RUN)))
+        sizes = sum(words[i : len(words) - RUN + 1 + i] for i in range(RUN))
+        picks |= {(int(i), RUN): int(runs[i]) for i in np.flatnonzero(sizes >= LONG_LINE)}
         for start in range(max(1, len(runs) - WINDOW + 1)):
             window = runs[start : start + WINDOW]
             at = start + len(window) - 1 - int(np.argmin(window[::-1]))
-            picks.setdefault(at, int(runs[at]))
+            picks[at, RUN] = int(runs[at])
     return picks
 
 
@@ -61,7 +66,8 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with later copies of repeated runs of lines cut out of the text, and ``n_lines``, ``n_removed``.
 
     Every run of at least ``RUN + WINDOW - 1`` lines that stands in an earlier place (by id, then position) is found,
-    a shorter one of ``RUN`` lines if it has a fingerprint, and every line of ``LONG_LINE`` words or more. Blank lines never count and stay. Null texts stay null.
+    and every line or run of ``RUN`` lines that has ``LONG_LINE`` words or more; other runs of ``RUN`` lines if they have a
+    fingerprint. Blank lines never count and stay. Null texts stay null.
     Every fingerprint is compared with its first place only, so a passage in many documents costs one match each.
     Ids must be unique and not null; input columns ``n_lines`` and ``n_removed`` are replaced.
     """
@@ -74,7 +80,7 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             hashes, words = line_hashes(t.as_py() or "")
             picks = winnow(hashes, words)
             marks = np.array(list(picks.values()), dtype=np.uint64).view(np.int64).tolist()
-            rows.append({"lines": hashes.view(np.int64).tolist(), "picks": [{"at": a, "mark": m} for a, m in zip(picks, marks)]})
+            rows.append({"lines": hashes.view(np.int64).tolist(), "picks": [{"at": a, "mark": m} for (a, _), m in zip(picks, marks)]})
         pick = pa.struct([("at", pa.int32()), ("mark", pa.int64())])
         return pa.array(rows, pa.struct([("lines", pa.list_(pa.int64())), ("picks", pa.list_(pick))]))
 

@@ -36,6 +36,17 @@ def test_every_long_run_is_found():
         assert not runs[0] & runs[1] or picks[0] & picks[1]
 
 
+def test_passages_of_two_lines_go(spark):
+    """Whatever their neighbours hash to, and also next to a long line."""
+    half = [" ".join(f"{side}{i}" for i in range(30)) for side in "ab"]
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = ["\n".join([f"before {n}", *half, f"after {n}"]) for n in range(40)]
+    texts += ["\n".join([long, "short"]), "\n".join(["x", long, "y"]), "\n".join(["z", long, "short", "end"])]
+    rows = {r.doc_id: r.text for r in linededup.drop_repeated_runs(documents(spark, texts)).collect()}
+    assert [rows[n] for n in range(1, 40)] == [f"before {n}\nafter {n}" for n in range(1, 40)]
+    assert [rows[n] for n in range(40, 43)] == [texts[40], "x\ny", "z\nend"]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_texts())
     rows = {r.doc_id: r for r in linededup.drop_repeated_runs(docs).collect()}
