@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm.storage import cut_lineage
-from taxilens.llm.words import mix
 
-#: Lines hashed together, and neighbouring hashes of which the smallest becomes a fingerprint.
-#: A shared run of ``RUN + WINDOW - 1`` lines has a fingerprint for certain.
-RUN = 2
-WINDOW = 2
-#: Words from which a single line counts as a passage of its own, and a run of ``RUN`` lines always has a fingerprint.
+#: Words from which a single line counts as a passage of its own.
 LONG_LINE = 50
 
 
@@ -27,93 +22,45 @@ def line_hashes(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(hashes, dtype=np.uint64), np.array([len(words) for words in lines], dtype=np.int64)
 
 
-def winnow(hashes: np.ndarray, words: np.ndarray) -> dict[tuple[int, int], int]:
-    """Fingerprints by position and number of lines.
-
-    Every line and every run of ``LONG_LINE`` words has one, and the smallest hash of each window of runs (ties: the last).
-    """
-    picks = {(int(i), 1): int(hashes[i]) for i in np.flatnonzero(words >= LONG_LINE)}
-    if len(hashes) >= RUN:
-        runs = mix(sum(hashes[i : len(hashes) - RUN + 1 + i] * np.uint64(2 * i + 3) for i in range(RUN)))
-        sizes = sum(words[i : len(words) - RUN + 1 + i] for i in range(RUN))
-        picks |= {(int(i), RUN): int(runs[i]) for i in np.flatnonzero(sizes >= LONG_LINE)}
-        for start in range(max(1, len(runs) - WINDOW + 1)):
-            window = runs[start : start + WINDOW]
-            at = start + len(window) - 1 - int(np.argmin(window[::-1]))
-            picks[at, RUN] = int(runs[at])
-    return picks
-
-
-def matching_run(own: list[int], other: list[int], places: list[dict], same: bool) -> set[int]:
-    """Lines of ``own`` in runs that stand in ``other`` too, found from common places by extending both ways."""
-    gone: set[int] = set()
-    for place in places:
-        i, j = place["at"], place["first_at"]
-        if i in gone or own[i] != other[j]:
-            continue
-        start, end = 0, 1
-        while i - start > 0 and j - start > 0 and own[i - start - 1] == other[j - start - 1]:
-            start += 1
-        while i + end < len(own) and j + end < len(other) and own[i + end] == other[j + end]:
-            end += 1
-        lines = range(i - start, i + end)
-        # Within one text the earlier run stays, also where the two overlap.
-        gone.update(x for x in lines if not same or x >= j + end or x - (i - j) not in lines)
-    return gone
+def passages(hashes: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+    """Every two neighbouring lines and every long line: position, number of lines, and the hashes of the lines."""
+    long = np.flatnonzero(words >= LONG_LINE)
+    twos = np.arange(max(0, len(hashes) - 1))
+    lines = hashes.view(np.int64)
+    return {
+        "at": np.concatenate((twos, long)).astype(np.int32),
+        "n": np.repeat(np.array([2, 1], dtype=np.int32), (len(twos), len(long))),
+        "line": np.concatenate((lines[:-1], lines[long])),
+        "next": np.concatenate((lines[1:], np.zeros(len(long), dtype=np.int64))),
+    }
 
 
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with later copies of repeated runs of lines cut out of the text, and ``n_lines``, ``n_removed``.
 
-    Every run of at least ``RUN + WINDOW - 1`` lines that stands in an earlier place (by id, then position) is found,
-    and every line or run of ``RUN`` lines that has ``LONG_LINE`` words or more; other runs of ``RUN`` lines if they have a
-    fingerprint. Blank lines never count and stay. Null texts stay null.
-    Every fingerprint is compared with its first place only, so a passage in many documents costs one match each.
+    Every run of two lines or more that stands in an earlier place (by id, then position) goes, and every such line of
+    ``LONG_LINE`` words or more; a shorter line on its own stays. Blank lines never count and stay. Null texts stay null.
+    A longer run is found by its pairs of neighbours. Each pair is compared with its first place only, so a passage in
+    many documents costs one match each, and no two texts have to meet.
     Ids must be unique and not null; input columns ``n_lines`` and ``n_removed`` are replaced.
     """
-    shape = "struct<lines:array<bigint>,picks:array<struct<at:int,mark:bigint>>>"
-
-    @F.arrow_udf(shape)
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        rows = []
-        for t in texts:
-            hashes, words = line_hashes(t.as_py() or "")
-            picks = winnow(hashes, words)
-            marks = np.array(list(picks.values()), dtype=np.uint64).view(np.int64).tolist()
-            rows.append({"lines": hashes.view(np.int64).tolist(), "picks": [{"at": a, "mark": m} for (a, _), m in zip(picks, marks)]})
-        pick = pa.struct([("at", pa.int32()), ("mark", pa.int64())])
-        return pa.array(rows, pa.struct([("lines", pa.list_(pa.int64())), ("picks", pa.list_(pick))]))
-
-    marked = docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col)).alias("f")).select("id", "f.*")
-    marked = cut_lineage(marked)
-    picks = marked.select("id", F.explode("picks").alias("p")).select("id", "p.*")
-    firsts = (
-        picks.groupBy("mark")
-        .agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1")
-        .select("mark", F.col("first.id").alias("first_id"), F.col("first.at").alias("first_at"))
-    )
-    pairs = (
-        picks.join(firsts, "mark")
-        .filter((F.col("id") != F.col("first_id")) | (F.col("at") != F.col("first_at")))
-        .groupBy("id", "first_id")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "first_at"))).alias("places"))
-    )
-    own = marked.select("id", F.col("lines").alias("own"))
-    other = marked.select(F.col("id").alias("first_id"), F.col("lines").alias("other"))
-
-    @F.arrow_udf("array<int>")
-    def extend(own: pa.Array, other: pa.Array, places: pa.Array, same: pa.Array) -> pa.Array:
-        rows = zip(own.to_pylist(), other.to_pylist(), places.to_pylist(), same.to_pylist())
-        return pa.array([sorted(matching_run(*row)) for row in rows], pa.list_(pa.int32()))
 
+    @F.arrow_udf("array<struct<at:int,n:int,line:bigint,next:bigint>>")
+    def find(texts: pa.Array) -> pa.Array:
+        found = [passages(*line_hashes(t.as_py() or "")) for t in texts]
+        ends = np.cumsum([0] + [len(f["at"]) for f in found])
+        fields = {name: np.concatenate([f[name] for f in found]) for name in found[0]} if found else passages(*line_hashes(""))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields)))
+
+    found = docs.select(F.col(id_col).alias("id"), F.explode(find(F.col(text_col))).alias("p")).select("id", "p.*")
+    found = cut_lineage(found)
+    key = ["line", "next", "n"]
+    firsts = found.groupBy(key).agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("places")).filter("places > 1")
     gone = (
-        pairs.join(own, "id")
-        .join(other, "first_id")
-        .select("id", extend("own", "other", "places", F.col("id") == F.col("first_id")).alias("gone"))
-        .groupBy("id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone"))
-        .withColumnRenamed("id", "_id")
+        found.join(firsts, key)
+        .filter(F.struct("id", "at") != F.col("first"))
+        .groupBy(F.col("id").alias("_id"))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(at, at + n - 1)")))).alias("_gone"))
     )
 
     @F.arrow_udf("struct<text:string,n_lines:int,n_removed:int>")

@@ -26,14 +26,20 @@ def test_later_runs_go_and_first_ones_stay(spark):
     assert [rows[i].n_removed for i in range(7)] == [0, 4, 0, 3, 0, 1, 6]
 
 
-def test_every_long_run_is_found():
-    """Brute force: all common runs of three lines or more have a fingerprint in common."""
+def test_every_run_is_found(spark):
+    """Brute force: of all runs of two lines or more, only those stay that stand in no earlier place."""
     random.seed(2)
-    for _ in range(300):
-        a, b = ([random.randrange(6) for _ in range(random.randrange(12))] for _ in range(2))
-        picks = [set(linededup.winnow(*linededup.line_hashes(lines(*x))).values()) if x else set() for x in (a, b)]
-        runs = [{tuple(x[i : i + 3]) for i in range(len(x) - 2)} for x in (a, b)]
-        assert not runs[0] & runs[1] or picks[0] & picks[1]
+    texts = [[random.randrange(12) for _ in range(random.randrange(12))] for _ in range(300)]
+    texts[:3] = [[101, 102], [100, 101, 102], [100, 101, 102]]  # the last one's first line only repeats the second text
+    rows = {r.doc_id: r for r in linededup.drop_repeated_runs(documents(spark, [lines(*t) for t in texts])).collect()}
+    seen = set()
+    for n, text in enumerate(texts):
+        gone = set()
+        for i, pair in enumerate(zip(text, text[1:])):
+            gone |= {i, i + 1} if pair in seen else set()
+            seen.add(pair)
+        assert rows[n].text == lines(*(x for i, x in enumerate(text) if i not in gone))
+        assert rows[n].n_removed == len(gone)
 
 
 def test_passages_of_two_lines_go(spark):
