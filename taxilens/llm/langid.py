@@ -105,7 +105,8 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     parallel; only each language's most frequent ones come to the driver.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    counts = labelled.groupBy("lang").count()
+    # Copies share their text's chance, so the share to draw depends on distinct texts.
+    counts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     # One row per language, so small enough for every task.
     chosen = labelled.join(F.broadcast(counts), "lang").filter(chance * F.col("count") < LEARN_DOCS).select("lang", "text")

@@ -1,5 +1,8 @@
+import string
 import zlib
 
+from pyspark.sql import functions as F
+
 from taxilens.llm import langid, queries
 from tests.llm.rows import documents, odd_texts, stored_documents
 
@@ -31,6 +34,12 @@ def test_odd_rows(spark):
         assert 0 <= r.f.score <= 1
 
 
+def test_copies_do_not_crowd_out_texts(spark, monkeypatch):
+    monkeypatch.setattr(langid, "LEARN_DOCS", 26)
+    docs = documents(spark, list(string.ascii_lowercase) * 40).withColumn("lang", F.lit("x"))
+    assert set(map(ord, string.ascii_lowercase)) <= set(langid.learn_profiles(docs).profiles.get("x", []))
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["one", None])
     profiles = langid.learn_profiles(docs)  # no row has a language
