@@ -37,6 +37,17 @@ NOTICES = (
 MATCHES = "struct<n_words:bigint,found:array<struct<label:string,first_word:bigint,last_word:bigint,edits:int>>>"
 
 
+def tightest(fuzzy: regex.Pattern, line: bytes, start: int, stop: int) -> regex.Match | None:
+    """The match with the fewest edits; of equally good ones a short one, which takes no letters of the words around it."""
+    best = fuzzy.search(line, start, stop)
+    for left, right in ((0, 1), (1, 0)):
+        while best and (inner := fuzzy.search(line, best.start() + left, best.end() - right)):
+            if sum(inner.fuzzy_counts) > sum(best.fuzzy_counts):
+                break
+            best = inner
+    return best
+
+
 class NoticeFinder:
     """Looks for all places of the notices in a text.
 
@@ -71,11 +82,13 @@ class NoticeFinder:
             spans = [(at + 1, at + len(phrase) - 1, 0) for at in hits if at >= 0 and line.startswith(phrase, at)]
             if notice.edits:
                 for at in hits:
-                    window = max(0, at - notice.edits), at + len(phrase) + notice.edits
-                    if any(s < window[1] and window[0] < e for s, e, _ in spans):
-                        continue
-                    if m := fuzzy.search(line, *window):
-                        spans.append((m.start(), m.end(), sum(m.fuzzy_counts)))
+                    start, stop = max(0, at - notice.edits), at + len(phrase) + notice.edits
+                    # Search between the places already found, so that none counts twice and none hides its neighbour.
+                    taken = sorted((s, e) for s, e, _ in spans if s < stop and start < e)
+                    for s, e in [*taken, (stop, stop)]:
+                        if s - start >= len(notice.phrase) - notice.edits and (m := tightest(fuzzy, line, start, s)):
+                            spans.append((m.start(), m.end(), sum(m.fuzzy_counts)))
+                        start = e
             for start, end, edits in spans:
                 first = line.count(b" ", 0, start + (line[start] == 32)) - 1
                 found.append((notice.label, first, first + line[start:end].strip().count(b" "), edits))

@@ -45,5 +45,10 @@ def test_misspelt_notices():
     finder = licenses.NoticeFinder()
     assert finder.find("x the GNU Genral Public Licence v3")[1] == [("gpl", 3, 5, 2)]
     assert finder.find("All right reserved.")[1] == [("reserved", 0, 2, 1)]
+    assert finder.find("all rigths reserved all rigths reserved")[1] == [("reserved", 0, 2, 2), ("reserved", 3, 5, 2)]
+    assert finder.find("all rights reserv all rights reserv")[1] == [("reserved", 0, 2, 2), ("reserved", 3, 5, 2)]
+    assert finder.find("all rights reserved all rigths reserved all rights reserved")[1] == [
+        ("reserved", 0, 2, 0), ("reserved", 3, 5, 2), ("reserved", 6, 8, 0),
+    ]
     assert finder.find("all writes are served")[1] == []
     assert finder.find("general republic of licensing")[1] == []
