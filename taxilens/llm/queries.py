@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.llm import bpe, exact, jaccard, langid, licenses, linededup, mixing, pseudonyms, topk, toxicity
+from taxilens.llm import (
+    bpe, decontamination, divergence, exact, jaccard, langid, lexical, licenses, linededup, mixing, pseudonyms, topk, toxicity,
+)
 from taxilens.plans.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
@@ -114,3 +116,27 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         names(F.col("found")).alias("labels"),
         F.coalesce(F.array_max(sure), F.lit(0.0)).alias("score"),
     )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of ten words which benchmark items also hold."""
+    found = decontamination.find_test_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return divergence.source_divergence(table(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return lexical.search_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
