@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -20,9 +22,8 @@ from pyspark.sql import functions as F
 from taxilens.llm.storage import cut_lineage
 from taxilens.llm.terms import LETTERS, split_terms
 
-#: Counts and bytes of text after which a task writes its index out.
-MOST_COUNTS = 400_000
-MOST_BYTES = 1 << 28
+#: Terms, repeats included, after which a task writes its index out.
+MOST_WORDS = 1 << 22
 #: Terms that are compared, and rows that are written, at once.
 BATCH_ROWS = 4096
 
@@ -39,61 +40,114 @@ def share(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
     return whole + 1
 
 
-def index_terms(batches: Iterator[pa.RecordBatch], most_counts: int) -> Iterator[pa.RecordBatch]:
-    """Runs of counts per language, term and source, each sorted and no larger than fits in memory."""
-    counts, docs, read = defaultdict(Counter), defaultdict(Counter), 0
-
-    def run() -> Iterator[pa.RecordBatch]:
-        rows = sorted((lang, term, source, n, docs[lang, source][term]) for (lang, source), c in counts.items() for term, n in c.items())
-        for i in range(0, len(rows), BATCH_ROWS * 8):
-            lang, term, source, n, held = zip(*rows[i : i + BATCH_ROWS * 8])
-            yield pa.record_batch([lang, pa.array(term, pa.binary()).cast(pa.string()), source, n, held], ["lang", "term", "source", "n", "docs"])
-
+class TermIndex:
+    """The terms of some documents: held as numbers until they are written out as one sorted run."""
+
+    def __init__(self) -> None:
+        self.terms: defaultdict[bytes, int] = defaultdict(count().__next__)
+        self.groups: defaultdict[tuple[str, str], int] = defaultdict(count().__next__)
+        self.words, self.pieces, self.owners, self.lengths = 0, [], [], []
+
+    def add(self, lang: str, source: str, text: bytes) -> None:
+        before = self.words
+        for terms in split_terms(text, LETTERS):
+            self.pieces.append(np.fromiter(map(self.terms.__getitem__, terms), np.int32, len(terms)))
+            self.words += len(terms)
+        self.owners.append(self.groups[lang, source])
+        self.lengths.append(self.words - before)
+
+    def run(self) -> Iterator[pa.RecordBatch]:
+        """Occurrences and documents per language, term and source, in this order."""
+        if not self.words:
+            return
+        names = pa.array(list(self.terms), pa.binary()).cast(pa.string())
+        order = pc.sort_indices(names).to_numpy()
+        rank = np.empty(len(order), dtype=np.int64)
+        rank[order] = np.arange(len(order))
+        langs, sources = (sorted({g[i] for g in self.groups}) for i in (0, 1))
+        lang_of, source_of = (np.array([n.index(g[i]) for g in self.groups]) for i, n in ((0, langs), (1, sources)))
+        # One number for each language, term and source, which sorts like them.
+        group, doc = (np.repeat(x, self.lengths) for x in (self.owners, np.arange(len(self.lengths))))
+        cells = (lang_of[group] * len(order) + rank[np.concatenate(self.pieces)]) * len(sources) + source_of[group]
+        by_cell = np.argsort(cells, kind="stable")
+        cells, doc = cells[by_cell], doc[by_cell]
+        new = np.concatenate(([True], cells[1:] != cells[:-1]))
+        starts = np.flatnonzero(new)
+        n = np.diff(np.append(starts, len(cells)))
+        docs = np.add.reduceat((new | np.concatenate(([True], doc[1:] != doc[:-1]))).astype(np.int64), starts)
+        rest, source = np.divmod(cells[starts], len(sources))
+        lang, term = np.divmod(rest, len(order))
+        for i in range(0, len(starts), BATCH_ROWS * 8):
+            part = slice(i, i + BATCH_ROWS * 8)
+            columns = [pa.array(langs).take(pa.array(lang[part])), names.take(pa.array(order[term[part]]))]
+            columns += [pa.array(sources).take(pa.array(source[part])), pa.array(n[part]), pa.array(docs[part])]
+            yield pa.record_batch(columns, ["lang", "term", "source", "n", "docs"])
+
+
+def index_terms(batches: Iterator[pa.RecordBatch], most_words: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs of counts, each of an index that held ``most_words`` terms and one document more at most."""
+    index = TermIndex()
     for batch in batches:
         for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-            text, seen = text.as_py(), set()
-            for terms in split_terms(text, LETTERS):
-                counts[lang, source].update(terms)
-                seen.update(terms)
-            docs[lang, source].update(seen)
-            read += len(text)
-            if read > MOST_BYTES or sum(map(len, counts.values())) > most_counts:
-                yield from run()
-                counts.clear(), docs.clear()
-                read = 0
-    yield from run()
+            index.add(lang, source, text.as_py())
+            if index.words > most_words:
+                yield from index.run()
+                index = TermIndex()
+    yield from index.run()
+
+
+def _changes(*columns: pa.Array) -> np.ndarray:
+    """Where sorted rows differ from the row before."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    if len(new):
+        new[1:] = np.any([pc.not_equal(c[1:], c[:-1]).to_numpy(zero_copy_only=False) for c in columns], axis=0)
+    return new
+
+
+def _unite_cells(rows: pa.Table) -> pa.Table:
+    """Sorted counts with one row per language, term and source."""
+    starts = np.flatnonzero(_changes(*(rows[c].combine_chunks() for c in ("lang", "term", "source"))))
+    if not len(starts):
+        return rows
+    sums = [pa.array(np.add.reduceat(rows[c].to_numpy(), starts)) for c in ("n", "docs")]
+    return pa.table([*rows.select(["lang", "term", "source"]).take(pa.array(starts)).columns, *sums], rows.column_names)
 
 
 def merge_runs(batches: Iterator[pa.RecordBatch], least_docs: int) -> Iterator[pa.RecordBatch]:
     """Frequencies per language and term, of sorted counts; terms in fewer than ``least_docs`` documents go."""
-    out: list[tuple[str, str, list, list]] = []
-
-    def merged() -> pa.RecordBatch:
-        columns = list(zip(*out)) or [[]] * 4
-        types = [pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "term", "sources", "counts"])
 
-    key, found, docs = None, Counter(), 0
+    def frequencies(cells: pa.Table) -> pa.Table:
+        cells = cells.combine_chunks()
+        starts = np.flatnonzero(_changes(*(cells[c].combine_chunks() for c in ("lang", "term"))))
+        ends = np.append(starts[1:], len(cells))
+        docs = np.add.reduceat(cells["docs"].to_numpy(), starts) if len(starts) else starts
+        starts, ends = starts[docs >= least_docs], ends[docs >= least_docs]
+        kept = np.zeros(len(cells) + 1, dtype=np.int64)
+        kept[starts] += 1
+        kept[ends] -= 1
+        inside = cells.filter(pa.array(np.cumsum(kept)[:-1] > 0)).combine_chunks()
+        offsets = pa.array(np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.concat_arrays(inside[c].chunks or [pa.array([], inside[c].type)])) for c in ("source", "n")]
+        first = cells.select(["lang", "term"]).take(pa.array(starts)).combine_chunks()
+        return pa.table([*first.columns, *lists], ["lang", "term", "sources", "counts"])
+
+    waiting = None
     for batch in batches:
-        for lang, term, source, n, held in zip(*(c.to_pylist() for c in batch.columns)):
-            if key != (lang, term):
-                if key and docs >= least_docs:
-                    out.append((*key, list(found), list(found.values())))
-                    if len(out) == BATCH_ROWS:
-                        yield merged()
-                        out.clear()
-                key, found, docs = (lang, term), Counter(), 0
-            found[source] += n
-            docs += held
-    if key and docs >= least_docs:
-        out.append((*key, list(found), list(found.values())))
-    yield merged()
+        rows = pa.Table.from_batches([batch])
+        rows = _unite_cells(rows if waiting is None else pa.concat_tables([waiting, rows]).combine_chunks())
+        # The last term may go on in the next batch.
+        new = np.flatnonzero(_changes(*(rows[c].combine_chunks() for c in ("lang", "term"))))
+        last = int(new[-1]) if len(new) else 0
+        yield from frequencies(rows.slice(0, last)).to_batches()
+        waiting = rows.slice(last)
+    if waiting is not None:
+        yield from frequencies(waiting).to_batches()
 
 
 def term_frequencies(docs: DataFrame, least_docs: int) -> DataFrame:
     """Per ``lang`` and ``term`` in enough documents the ``sources`` that hold it and its ``counts`` there."""
-    most = MOST_COUNTS
-    runs = docs.mapInArrow(lambda batches: index_terms(batches, most), _RUN).repartition("lang", "term").sortWithinPartitions("lang", "term")
+    most = MOST_WORDS
+    runs = docs.mapInArrow(lambda batches: index_terms(batches, most), _RUN).repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
     return runs.mapInArrow(lambda batches: merge_runs(batches, least_docs), _FREQUENCY)
 
 
