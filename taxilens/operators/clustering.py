@@ -2,12 +2,11 @@
 
 The features are standardised with one global aggregate (a mean and a sample
 standard deviation per component; the six numbers come back to the Spark driver).
-Exact Lloyd steps over every row - each one a single pass whose shuffle
-carries k partial sums per start and task - run from several starts until the
-assignment no longer changes, and the cheapest fit is kept. So every trip ends at its nearest
-cluster mean and every cluster mean is the mean of all its members, while
-the number of full passes stays small however large the input. Clusters are
-numbered by ascending mean total.
+Starting centres come from a weighted summary of all trips. Exact Lloyd steps
+then run until no trip changes its cluster, so every trip ends at its nearest
+cluster mean and every cluster mean is the mean of all its members. Most steps
+only look at the trips near a border, so the number of full passes stays small
+however large the input. Clusters are numbered by ascending mean total.
 """
 
 from __future__ import annotations
@@ -74,77 +73,108 @@ def assign_clusters(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
     return scaled.withColumn("prediction", nearest_centre("scaled_features", centres))
 
 
-#: Rows that starting centres are drawn from. The centres themselves are fitted on every row.
-START_ROWS = 2_000
-#: Draws of starting centres, and steps after which a fit that still moves is an error.
-STARTS = 24
-MOST_STEPS = 1_000
+#: Cells per unit of a standardised feature near its mean; further out they widen.
+CELLS_PER_UNIT = 8
+#: Draws of starting centres among the cells.
+STARTS = 16
+#: Rows near a border between clusters that are settled on the Spark driver at most, 24 bytes each.
+MOST_BORDER_ROWS = 50_000
+#: Full passes after which clusters that still move are an error.
+MOST_PASSES = 1_000
 
 
-def starting_centres(rows: np.ndarray, k: int, seed: int) -> list[list[list[float]]]:
-    """Distinct starts: k-means++ draws from a few rows, each moved to its optimum among them."""
-    random = np.random.default_rng(seed)
-    starts: list[np.ndarray] = []
+def _weighted_means(rows: np.ndarray, weights: np.ndarray, nearest: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per cluster its weight and the weighted sum of its rows."""
+    sums = np.stack([np.bincount(nearest, weights * column, minlength=k) for column in rows.T], axis=1)
+    return np.bincount(nearest, weights, minlength=k), sums
+
+
+def _nearest(rows: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    apart = ((rows[:, None, :] - centres) ** 2).sum(axis=2)
+    nearest = apart.argmin(axis=1)
+    return nearest, apart[np.arange(len(rows)), nearest]
+
+
+def starting_centres(scaled: DataFrame, k: int, seed: int) -> np.ndarray | None:
+    """Centres fitted to a coarse summary of all rows; None for an empty table.
+
+    One aggregate counts and averages the rows of each cell of a grid, which is fine near the mean and coarse far out, so
+    cells are few however many rows there are. k-means runs on the weighted cells from several starts; the cheapest fit
+    is returned. A vector repeated many times only makes its cell heavier.
+    """
+    v = F.col("scaled_features")
+    cells = [F.round(F.asinh(v[j]) * CELLS_PER_UNIT).cast("int") for j in range(len(FEATURES))]
+    found = scaled.groupBy(*cells).agg(F.count(F.lit(1)), *[F.avg(v[j]) for j in range(len(FEATURES))]).collect()
+    if not found:
+        return None
+    found = np.array([r[len(FEATURES):] for r in sorted(found)], dtype=float)
+    weights, rows = found[:, 0], found[:, 1:]
+    random, fits = np.random.default_rng(seed), []
     for _ in range(STARTS):
-        centres = rows[random.integers(len(rows))][None, :]
+        centres = rows[random.choice(len(rows), p=weights / weights.sum())][None, :]
         while len(centres) < k:
-            apart = ((rows[:, None, :] - centres) ** 2).sum(axis=2).min(axis=1)
-            chance = apart / apart.sum() if apart.sum() > 0 else None
-            centres = np.vstack((centres, rows[random.choice(len(rows), p=chance)]))
-        for _ in range(30):
-            nearest = ((rows[:, None, :] - centres) ** 2).sum(axis=2).argmin(axis=1)
-            centres = np.array([rows[nearest == i].mean(axis=0) if (nearest == i).any() else centres[i] for i in range(k)])
-        centres = centres[np.lexsort(centres.T)]
-        if not any(np.allclose(centres, other, atol=0.05) for other in starts):
-            starts.append(centres)
-    return [centres.tolist() for centres in starts]
-
-
-def fit(scaled: DataFrame, k: int = 3, seed: int = 42) -> tuple[list[list[float]], list[float | None]]:
-    """k-means centres in scaled space and, per cluster, the mean of the last feature (the total).
-
-    Lloyd steps run over all rows from several starts at once: one aggregate
-    carries the sums of every start, so more starts don't take more passes. A
-    start is finished when no row changes its cluster; the one of least cost wins.
-    """
-    first = scaled.orderBy(F.xxhash64("scaled_features"), "scaled_features").limit(START_ROWS)
-    rows = np.array([r[0] for r in first.select("scaled_features").collect()], dtype=float)
-    if not len(rows):
-        return [[0.0] * len(FEATURES) for _ in range(k)], [None] * k
-    width, v = rows.shape[1], F.col("scaled_features")
-    moving = {i: (centres, None) for i, centres in enumerate(starting_centres(rows, k, seed))}
-    finished = []
-    for _ in range(MOST_STEPS):
-        sums = []
-        for i, (centres, before) in moving.items():
-            here = F.col(f"p{i}")
-            changed = F.lit(True) if before is None else here != F.col(f"b{i}")
-            sums += [F.count_if(changed).alias(f"changed{i}")]
-            away = F.element_at(F.array(*[sum(F.pow(v[j] - c[j], 2) for j in range(width)) for c in centres]), here + 1)
-            sums += [F.sum(away).alias(f"cost{i}")]
-            for c in range(k):
-                mine = here == c
-                sums += [F.avg(F.when(mine, v[j])).alias(f"m{i}_{c}_{j}") for j in range(width)]
-                sums += [F.avg(F.when(mine, F.col("features")[width - 1])).alias(f"t{i}_{c}")]
-        near = {f"p{i}": nearest_centre("scaled_features", now) for i, (now, _) in moving.items()}
-        near |= {f"b{i}": nearest_centre("scaled_features", old) for i, (_, old) in moving.items() if old is not None}
-        found = scaled.withColumns(near).agg(*sums).first()
-        for i, (centres, _) in list(moving.items()):
-            if not found[f"changed{i}"]:
-                finished.append((found[f"cost{i}"], centres, [found[f"t{i}_{c}"] for c in range(k)]))
-                del moving[i]
-                continue
-            means = [[found[f"m{i}_{c}_{j}"] for j in range(width)] for c in range(k)]
-            moving[i] = [m if m[0] is not None else old for m, old in zip(means, centres)], centres
-        if not moving:
-            _, centres, totals = min(finished, key=lambda f: f[0])
-            return centres, totals
-    raise RuntimeError(f"clusters still change after {MOST_STEPS} steps")
+            chance = _nearest(rows, centres)[1] * weights
+            centres = np.vstack((centres, rows[random.choice(len(rows), p=chance / chance.sum() if chance.any() else None)]))
+        before = None
+        while True:
+            nearest, apart = _nearest(rows, centres)
+            if before is not None and (nearest == before).all():
+                break
+            before = nearest
+            held, sums = _weighted_means(rows, weights, nearest, k)
+            centres = np.where(held[:, None] > 0, sums / np.maximum(held, 1)[:, None], centres)
+        fits.append(((apart * weights).sum(), centres.tolist()))
+    return np.array(min(fits)[1])
 
 
 def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42) -> list[list[float]]:
-    """The centres of :func:`fit`."""
-    return fit(scaled, k, seed)[0]
+    """k-means centres in scaled space, by ascending mean of the last feature (the total); empty clusters come last.
+
+    Every row counts, and at the end each is nearest to the mean of its cluster. A pass over all rows adds up each
+    cluster and finds how far centres may move before more than ``MOST_BORDER_ROWS`` rows could change their cluster.
+    Only these rows, which lie near a border, are looked at until the centres rest or have moved that far. A few full
+    passes are enough that way, however large the table.
+    """
+    centres = starting_centres(scaled, k, seed)
+    if centres is None:
+        return [[0.0] * len(FEATURES) for _ in range(k)]
+    width, v = len(FEATURES), F.col("scaled_features")
+    for _ in range(MOST_PASSES):
+        apart = F.array_sort(F.array(*[F.sqrt(sum(F.pow(v[j] - float(c[j]), 2) for j in range(width))) for c in centres]))
+        placed = scaled.select(
+            "scaled_features",
+            nearest_centre("scaled_features", centres.tolist()).alias("at"),
+            (apart[1] - apart[0] if k > 1 else F.lit(float("inf"))).alias("margin"),
+        )
+        # A centre that moves by x changes a row's distance by x at most, so a row may change if its margin is up to 2 x.
+        steps = [4.0 * 2.0**-i for i in range(40)]
+        counts = [F.count_if(F.col("margin") <= 2 * step).alias(f"near{i}") for i, step in enumerate(steps)]
+        sums = [F.sum(F.when(F.col("at") == c, v[j])).alias(f"s{c}_{j}") for c in range(k) for j in range(width)]
+        held = [F.count_if(F.col("at") == c).alias(f"n{c}") for c in range(k)]
+        found = placed.agg(*counts, *sums, *held).first()
+        reach = next((step for i, step in enumerate(steps) if found[f"near{i}"] <= MOST_BORDER_ROWS), 0.0)
+        rows = placed.filter(F.col("margin") <= 2 * reach).select("scaled_features", "at").collect() if reach else []
+        border = np.array([r[0] for r in rows], dtype=float).reshape(-1, width)
+        at, ones = np.array([r[1] for r in rows], dtype=int), np.ones(len(rows))
+        inner = _weighted_means(border, ones, at, k)
+        held = np.array([found[f"n{c}"] for c in range(k)], dtype=float) - inner[0]
+        sums = np.array([[found[f"s{c}_{j}"] or 0.0 for j in range(width)] for c in range(k)]) - inner[1]
+        begun = now = centres
+        while True:
+            more = _weighted_means(border, ones, at, k)
+            total = held + more[0]
+            now = np.where(total[:, None] > 0, (sums + more[1]) / np.maximum(total, 1)[:, None], now)
+            moved = np.sqrt(((now - begun) ** 2).sum(axis=1)).max()
+            if moved > reach:
+                break
+            before, at = at, _nearest(border, now)[0]
+            if (at == before).all():
+                break
+        centres = now
+        if moved <= max(reach, 1e-12):
+            order = sorted(range(k), key=lambda c: (total[c] == 0, centres[c][-1], c))
+            return centres[order].tolist()
+    raise RuntimeError(f"clusters still change after {MOST_PASSES} passes")
 
 
 def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str] | None = None,
@@ -163,13 +193,10 @@ def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str]
         moments, _ = feature_stats(features)
     scaled = scale_features(features.select("features"), moments).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres, totals = fit(scaled, k, seed)
-        # Number clusters by ascending mean total; empty clusters go last.
-        ranking = sorted(range(len(centres)), key=lambda i: (totals[i] is None, totals[i] or 0.0, i))
-        ordered = [centres[i] for i in ranking]
+        centres = fit_centres(scaled, k, seed)
         # The returned plan re-derives the scaled rows from the input, so it
         # stays valid after the cache is released and survives lost executors.
-        final = assign_clusters(scale_features(features, moments), ordered)
+        final = assign_clusters(scale_features(features, moments), centres)
         return final.select(
             *[F.col("features")[j].alias(name) for j, name in enumerate(FEATURES)], *keep, "prediction"
         )

@@ -76,6 +76,24 @@ def test_cluster_cost_close_to_best_restart(spark, folder):
     assert ours_cost <= 1.05 * best
 
 
+@pytest.mark.parametrize("most_border_rows", [50_000, 20, 0])
+def test_repeated_vectors_leave_the_clusters_as_they_are(spark, monkeypatch, most_border_rows):
+    monkeypatch.setattr(clustering, "MOST_BORDER_ROWS", most_border_rows)
+    few = [(i % 7 * 1.5, i % 11 * 3.0, i % 5 * 10.0 + i) for i in range(40)]
+    once = spark.createDataFrame(few, "trip_distance double, trip_duration_minutes double, total_amount double")
+    often = once.crossJoin(spark.range(2500)).drop("id")
+    # Both are scaled alike, as the sample deviation depends on the number of rows.
+    moments = clustering.feature_moments(clustering.assemble_features(once))
+    of = [clustering.cluster_trips(df, moments=moments).distinct().collect() for df in (once, often)]
+    assert sorted(of[0]) == sorted(of[1]) and {r.prediction for r in of[0]} == {0, 1, 2}
+
+
+def test_clusters_of_few_or_equal_rows(spark):
+    one = spark.createDataFrame([(1.0, 2.0, 3.0)] * 4, "trip_distance double, trip_duration_minutes double, total_amount double")
+    assert {r.prediction for r in clustering.cluster_trips(one).collect()} == {0}
+    assert clustering.cluster_trips(one.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("kind", ["linear", "random_forest", "gradient_boosting"])
 def test_fare_models_beat_the_mean(spark, sf01, kind):
     feats = fares.train_test_split(fares.trainable(fares.fare_features(tables.rides(spark, sf01))))
