@@ -43,6 +43,9 @@ ANALYSIS_COLUMNS = [
     "tip_amount", "pickup_hour", "pickup_dayofweek", "trip_duration_minutes", "speed_mph", "tip_percentage",
 ]
 
+# Column that numbers the trips of a run, for its sample.
+ROW_ID = "row_id"
+
 STRICT_RESULTS = [
     "hot_routes", "pickup_hotspots", "dropoff_hotspots", "hourly_traffic",
     "daily_traffic", "passenger_stats", "cluster_stats", "efficiency_stats",
@@ -100,17 +103,18 @@ def run_trip_analysis(spark: SparkSession, input_folder: str, output: str, patte
     """
     started = time.time()
     started_at = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    trips = scan_trip_folder(spark, input_folder, pattern)
-    cleaned = clean(trips, "strict").select(*ANALYSIS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    trips = scan_trip_folder(spark, input_folder, pattern, row_id=ROW_ID if advanced else None)
+    kept = ANALYSIS_COLUMNS + ([ROW_ID] if advanced else [])
+    cleaned = clean(trips, "strict").select(*kept).persist(StorageLevel.MEMORY_AND_DISK)
     # One pass computes every summary; its small result is kept for the writes.
     grouping = summaries.strict_summary_grouping(cleaned).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if advanced:
             moments, _ = summaries.feature_moments_from_grouping(grouping)
-            clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=ANALYSIS_COLUMNS,
+            clustered = clustering.cluster_trips(cleaned, k=3, seed=seed, keep=kept,
                                                  moments=moments)
             results = strict_results(cleaned, clustered, grouping)
-            exports = [_writer(write_parquet, quality.sample_trips(clustered, sample_fraction, seed),
+            exports = [_writer(write_parquet, quality.sample_trips(clustered, sample_fraction, seed, ROW_ID),
                                f"{output}/exports/clustered_sample.parquet")]
         else:
             results = strict_results(cleaned, None, grouping)

@@ -12,9 +12,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metered trip table in the canonical 18-column schema."""
-    return scan_trip_parquet(spark, table_path(data_dir, "yellow_trips"))
+def trips(spark: SparkSession, data_dir: str, row_id: str | None = None) -> DataFrame:
+    """The metered trip table in the canonical 18-column schema, and a column that numbers its rows if one is named."""
+    return scan_trip_parquet(spark, table_path(data_dir, "yellow_trips"), row_id)
 
 
 def cleaned_trips(spark: SparkSession, data_dir: str, profile: str = "strict") -> DataFrame:

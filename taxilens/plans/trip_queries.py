@@ -91,7 +91,8 @@ DEDUPE_TRIPS_SQL = f"SELECT DISTINCT {TRIP_COLS_SQL} FROM yellow_trips"
 
 def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded Bernoulli 10% sample of the strictly cleaned trips."""
-    return quality.sample_trips(cleaning.clean_strict(tables.trips(spark, data_dir)), fraction=0.1, seed=42)
+    trips = cleaning.clean_strict(tables.trips(spark, data_dir, row_id="row_id"))
+    return quality.sample_trips(trips, fraction=0.1, seed=42, row_id="row_id")
 
 
 # ---- features ------------------------------------------------------------
