@@ -52,6 +52,12 @@ def trip_duration_minutes(pickup: str | Column, dropoff: str | Column) -> Column
     return (seconds / F.lit(60.0)).cast("double")
 
 
+def wall_clock_micros(time: str | Column) -> Column:
+    """Microseconds of a zone-less time since 1970, fractions of a second included."""
+    fraction = F.date_format(_c(time), "SSSSSS").cast("long")
+    return F.unix_timestamp(_c(time)) * F.lit(1_000_000) + fraction
+
+
 def trip_speed_mph(distance: str | Column, minutes: str | Column) -> Column:
     """Miles per hour when the duration is positive, else 0."""
     m = _c(minutes)
