@@ -14,7 +14,7 @@ from taxilens.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learnt from the labelled ones, doesn't reject."""
+    """Documents that the toxicity model, learnt from the labelled ones, doesn't reject; null texts stay."""
     return docs.filter(toxicity.toxicity_score(docs, queries.learnt_toxicity(spark, data_dir)) < 0.5)
 
 
@@ -30,13 +30,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as their source's weight asks for: none, one or several rows each."""
-    copies = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS).select(F.col("doc_id").alias("_id"), "copies").filter("copies > 0")
-    repeated = docs.join(copies, F.col("doc_id") == F.col("_id"))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    copies = mixing.mix_sources(docs, queries.SOURCE_WEIGHTS).filter("copies > 0")
+    # One row per copy, with the id alone, so that no name can clash with a column of the documents.
+    copies = copies.select("doc_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copy")).select("doc_id", F.explode("copy")).select("doc_id")
+    return docs.join(copies, "doc_id").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers, and their number."""
+    """Token ids of every document, as little-endian unsigned 32-bit integers, and their number; none for null texts."""
     ids = bpe.encode_column(docs, queries.default_codec(), "text")
     return docs.select("doc_id", "source", ids.alias("ids")).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 

@@ -177,3 +177,16 @@ def decode_column(df: DataFrame, codec: BytePairCodec, ids: str | Column) -> Col
         return pa.array([shared.value.decode(p.as_py() or b"") for p in packed], pa.binary())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
+
+
+def round_trip_column(df: DataFrame, codec: BytePairCodec, text: str) -> Column:
+    """Struct column of the text's packed token ids (``ids``) and the bytes that they decode to (``decoded``)."""
+    shared = df.sparkSession.sparkContext.broadcast(codec)
+
+    @F.arrow_udf("struct<ids:binary,decoded:binary>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = [shared.value.encode(t.as_py() or "") for t in texts]
+        decoded = [shared.value.decode(i) for i in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return both(F.col(text))

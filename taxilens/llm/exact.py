@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.storage import cut_lineage
+from taxilens.llm.storage import cut_lineage, join_totals
 
 #: Characters of the normalised text that the second step compares.
 PREFIX_CHARS = 256
@@ -50,7 +50,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .filter("n > 1")
         .select("hash", F.col("best.keep").alias("keep_id"), F.col("n").alias("group_size"))
     )
-    copies = full.select("id", "hash").join(groups, "hash").drop("hash")
+    copies = join_totals(full.select("id", "hash"), cut_lineage(groups), "hash", "group_size").drop("hash")
     keep = F.coalesce("keep_id", "id")
     return rows.select("id").join(copies, "id", "left").select(
         F.col("id").alias(id_col),
@@ -62,5 +62,4 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that :func:`exact_duplicates` keeps, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return docs.join(exact_duplicates(docs, id_col, text_col).filter("not kept").select(id_col), id_col, "left_anti").select(*docs.columns)

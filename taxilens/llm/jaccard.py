@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm.components import connected_components
-from taxilens.llm.storage import cut_lineage
+from taxilens.llm.storage import cut_lineage, stored
 from taxilens.llm.words import hash_words, mix, shingle_set
 
 #: 64-bit words of the bit sketch that filters candidate pairs.
 BIT_WORDS = 8
-#: Ids of candidate documents that are sent to every task; more are joined by shuffling. 16 bytes each.
-MOST_BROADCAST_IDS = 1_000_000
 
 
 def text_set(text: str | None, shingle: int) -> np.ndarray:
@@ -107,9 +105,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
         return pa.array(out, pa.bool_())
 
     pairs = cut_lineage(pairs)
-    ids = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    if ids.count() <= MOST_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidates")
     sets = cut_lineage(docs.join(ids, "id", "left_semi").select("id", items("text").alias("items")))
     left, right = (sets.select(F.col("id").alias(c), F.col("items").alias(f"set_{c}")) for c in "ab")
     return cut_lineage(pairs.join(left, "a").join(right, "b").filter(similar("set_a", "set_b")).select("a", "b"))
@@ -185,5 +181,5 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates, that of the smallest id."""
     groups = near_duplicates(docs, shingle, percent, id_col, text_col)
-    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, F.col(id_col) == F.col("_dropped"), "left_anti")
+    dropped = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col)
+    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)

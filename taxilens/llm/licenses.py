@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -84,13 +86,19 @@ class NoticeFinder:
                 for at in hits:
                     start, stop = max(0, at - notice.edits), at + len(phrase) + notice.edits
                     # Search between the places already found, so that none counts twice and none hides its neighbour.
-                    taken = sorted((s, e) for s, e, _ in spans if s < stop and start < e)
-                    for s, e in [*taken, (stop, stop)]:
+                    # Places don't overlap, so those around are neighbours in their order.
+                    low = high = bisect_left(spans, (stop,))
+                    while low and spans[low - 1][1] > start:
+                        low -= 1
+                    for s, e, _ in [*spans[low:high], (stop, stop, 0)]:
                         if s - start >= len(notice.phrase) - notice.edits and (m := tightest(fuzzy, line, start, s)):
-                            spans.append((m.start(), m.end(), sum(m.fuzzy_counts)))
+                            insort(spans, (m.start(), m.end(), sum(m.fuzzy_counts)))
                         start = e
+            before = counted = 0
             for start, end, edits in spans:
-                first = line.count(b" ", 0, start + (line[start] == 32)) - 1
+                begin = start + (line[start] == 32)
+                before, counted = before + line.count(b" ", counted, begin), begin
+                first = before - 1
                 found.append((notice.label, first, first + line[start:end].strip().count(b" "), edits))
         return len(words), sorted(found, key=lambda f: (f[1], f[2], f[0]))
 

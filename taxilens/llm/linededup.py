@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.storage import cut_lineage
+from taxilens.llm.storage import cut_lineage, free_names
 
 #: Words from which a single line counts as a passage of its own.
 LONG_LINE = 50
@@ -56,11 +56,12 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = cut_lineage(found)
     key = ["line", "next", "n"]
     firsts = found.groupBy(key).agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("places")).filter("places > 1")
+    own, lines, new = free_names(docs, "_id", "_gone", "_cut")
     gone = (
         found.join(firsts, key)
         .filter(F.struct("id", "at") != F.col("first"))
-        .groupBy(F.col("id").alias("_id"))
-        .agg(F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(at, at + n - 1)")))).alias("_gone"))
+        .groupBy(F.col("id").alias(own))
+        .agg(F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(at, at + n - 1)")))).alias(lines))
     )
 
     @F.arrow_udf("struct<text:string,n_lines:int,n_removed:int>")
@@ -76,5 +77,5 @@ def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pa.array(rows, pa.struct([("text", pa.string()), ("n_lines", pa.int32()), ("n_removed", pa.int32())]))
 
     columns = [c for c in docs.columns if c not in ("n_lines", "n_removed", text_col)]
-    joined = docs.join(gone, docs[id_col] == gone["_id"], "left").withColumn("_cut", cut(F.col(text_col), F.col("_gone")))
-    return joined.select(*columns, F.col("_cut.text").alias(text_col), "_cut.n_lines", "_cut.n_removed")
+    joined = docs.join(gone, F.col(id_col) == F.col(own), "left").withColumn(new, cut(F.col(text_col), F.col(lines)))
+    return joined.select(*columns, F.col(f"{new}.text").alias(text_col), f"{new}.n_lines", f"{new}.n_removed")

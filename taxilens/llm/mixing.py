@@ -70,7 +70,7 @@ def _settle(rows: Column, id_type: str, seed: int) -> Column:
             F.concat(closed, F.array(F.struct(done.alias("id"), up.cast("int").alias("extra")))).alias("closed"),
         )
 
-    return F.aggregate(F.slice(rows, 2, GROUP_ROWS * 1000), start, meet)
+    return F.aggregate(F.slice(rows, F.lit(2), F.size(rows)), start, meet)
 
 
 def round_copies(parts: DataFrame, seed: int = 0) -> DataFrame:

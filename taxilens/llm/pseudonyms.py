@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.llm.storage import free_names
+
 #: What counts as personal data; the first kind that matches a place wins.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
@@ -157,18 +159,19 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     2099, and addresses have valid parts; other digits are left alone.
     """
     text = F.col(text_col)
+    found, new = free_names(docs, "_found", "_new")
     return (
         # Most texts hold neither a digit nor an @, which is quickly seen.
-        docs.withColumn("_found", F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))))
-        .withColumn("_new", F.when(F.size("_found") > 0, F.transform("_found", lambda v: pseudonym(v, key))))
-        .withColumn("n_replaced", F.coalesce(F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x)), F.lit(0)))
+        docs.withColumn(found, F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(_ANY), F.lit(0))))
+        .withColumn(new, F.when(F.size(found) > 0, F.transform(found, lambda v: pseudonym(v, key))))
+        .withColumn("n_replaced", F.coalesce(F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda x: x)), F.lit(0)))
         .withColumn(
             text_col,
             F.when(
-                F.size("_found") > 0,
-                F.array_join(F.zip_with(F.split(text, _ANY, -1), "_new", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), ""),
+                F.size(found) > 0,
+                F.array_join(F.zip_with(F.split(text, _ANY, -1), new, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), ""),
             ).otherwise(text),
         )
         .withColumn("n_replaced", F.greatest("n_replaced", F.lit(0)))
-        .drop("_found", "_new")
+        .drop(found, new)
     )

@@ -63,8 +63,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; token count and hashes of ids and decoded bytes."""
     docs, codec = table(spark, data_dir, "documents"), default_codec()
-    encoded = docs.select("doc_id", bpe.encode_column(docs, codec, "text").alias("ids"))
-    return encoded.select("doc_id", "ids", bpe.decode_column(docs, codec, "ids").alias("decoded")).select(
+    return docs.select("doc_id", bpe.round_trip_column(docs, codec, "text").alias("coded")).select("doc_id", "coded.*").select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -7,13 +7,16 @@ import random
 
 import pyarrow.parquet as pq
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, id string, group int"
+SCHEMA = (
+    "doc_id long, text string, lang string, source string, n_chars long, size string, id string, group int, "
+    "_id int, _found int, _new int, _gone int, _cut int, _dropped int, copies int, kept int"
+)
 
 
 def documents(spark, texts, sources=None):
     """Rows with the given texts, and extra columns whose names operators also use inside."""
     sources = sources or ["a"] * len(texts)
-    rows = [(i, t, None, s, None, "x", "y", None) for i, (t, s) in enumerate(zip(texts, sources))]
+    rows = [(i, t, None, s, None, "x", "y", None, *range(8)) for i, (t, s) in enumerate(zip(texts, sources))]
     return spark.createDataFrame(rows, SCHEMA).repartition(3)
 
 

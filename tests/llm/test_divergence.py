@@ -47,7 +47,7 @@ def test_odd_rows_and_small_runs(spark, monkeypatch, most):
     monkeypatch.setattr(divergence, "MOST_WORDS", most)
     texts = odd_texts() + ["One two THREE", "two two three", "É é one", None, "four", "12 34"]
     rows = [(["en", None, "de"][i % 2], ["a", "b", None, "ü"][i % 4], t) for i, t in enumerate(texts)] + [("fr", "only", "rare"), ("xx", "p", None), ("xx", "q", "1")]
-    df = spark.createDataFrame([(i, t, lang, s, None, "x", "y", 1) for i, (lang, s, t) in enumerate(rows)], SCHEMA).repartition(3)
+    df = spark.createDataFrame([(i, t, lang, s, None, "x", "y", *range(9)) for i, (lang, s, t) in enumerate(rows)], SCHEMA).repartition(3)
     got = divergence.source_divergence(df, least_docs=2).collect()
     want = expected(rows, 2)
     assert len(got) == len(want) and {tuple(r) for r in got} == want

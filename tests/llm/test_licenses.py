@@ -1,5 +1,6 @@
 import os
 import re
+import time
 
 import pytest
 
@@ -52,3 +53,13 @@ def test_misspelt_notices():
     ]
     assert finder.find("all writes are served")[1] == []
     assert finder.find("general republic of licensing")[1] == []
+
+
+def test_many_notices_take_time_in_proportion():
+    finder, times = licenses.NoticeFinder(), []
+    for n in (2_000, 16_000):
+        text = "all rights reserved by all rigths reserved or " * n
+        start = time.process_time()
+        assert len(finder.find(text)[1]) == 2 * n
+        times.append(time.process_time() - start)
+    assert times[1] < 24 * times[0]
