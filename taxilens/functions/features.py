@@ -58,6 +58,12 @@ def wall_clock_micros(time: str | Column) -> Column:
     return F.unix_timestamp(_c(time)) * F.lit(1_000_000) + fraction
 
 
+def wall_clock_time(micros: str | Column) -> Column:
+    """The zone-less time of that many microseconds since 1970."""
+    seconds = (_c(micros).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def trip_speed_mph(distance: str | Column, minutes: str | Column) -> Column:
     """Miles per hour when the duration is positive, else 0."""
     m = _c(minutes)

@@ -13,7 +13,7 @@ from taxilens.plans import tables, zone_queries
 from taxilens.plans.sql_base import STRICT_CTE
 from taxilens.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from taxilens.session import run_folder
-from taxilens.sources.sinks import write_parquet
+from taxilens.sources.sinks import write_csv, write_json, write_parquet
 
 FORECAST_ORIGIN = datetime.datetime(2023, 3, 25)
 SELECTION_SCHEMA = "kind string, validation_rmse double, test_mae double, test_rmse double, test_r2 double, selected boolean"
@@ -188,3 +188,70 @@ SELECT PULocationID, DOLocationID, tpep_pickup_datetime, total_amount, avg_fare,
   (total_amount - avg_fare) / fare_std AS deviation
 FROM strict JOIN fares USING (PULocationID, DOLocationID) WHERE total_amount > avg_fare + 3 * fare_std
 """
+
+
+def cabs_in_use_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cabs carrying passengers at the same time, hour by hour, written as a table."""
+    in_use = demand.cabs_in_use(tables.cleaned_trips(spark, data_dir, "strict"))
+    return _stored(in_use, f"{run_folder(spark, 'cabs')}/cabs_in_use.parquet")
+
+
+CABS_IN_USE_RUN_SQL = STRICT_CTE + """
+, trips AS (
+  SELECT epoch_us(tpep_pickup_datetime) AS p, epoch_us(tpep_dropoff_datetime) AS d FROM (SELECT DISTINCT * FROM strict)
+), hours AS (SELECT p, d, unnest(range(p // 3600000000, (d - 1) // 3600000000 + 1)) AS h FROM trips),
+pieces AS (SELECT h, greatest(p, h * 3600000000) AS p, least(d, (h + 1) * 3600000000) AS d FROM hours),
+changes AS (SELECT h, p AS t, 1 AS c FROM pieces UNION ALL SELECT h, d, -1 FROM pieces),
+moments AS (SELECT h, t, sum(sum(c)) OVER (PARTITION BY h ORDER BY t) AS cabs FROM changes GROUP BY h, t),
+peaks AS (SELECT h, max(cabs) AS peak FROM moments GROUP BY h)
+SELECT make_timestamp(h * 3600000000) AS hour_start, CAST(any_value(peak) AS BIGINT) AS peak_cabs,
+  make_timestamp(min(t)) AS peak_start, any_value(mean_cabs) AS mean_cabs
+FROM moments JOIN peaks USING (h) JOIN (SELECT h, sum(d - p) / 3600000000.0 AS mean_cabs FROM pieces GROUP BY h) USING (h)
+WHERE cabs = peak GROUP BY h
+"""
+
+RELEASE_SCHEMA = """level string, period_start timestamp_ntz, pickup_borough string, dropoff_borough string, pickup_zone int,
+  dropoff_zone int, trip_count bigint, avg_fare double, avg_distance double"""
+
+
+def release_trips(spark: SparkSession, trips: DataFrame, centroids: DataFrame, output: str, min_trips: int = 10) -> DataFrame:
+    """Write the groups fit for publication as headed CSV to ``output/trips.csv``, and return them.
+
+    The number of trips withheld goes to ``output/withheld.json``.
+    """
+    found = demand.public_release(trips, centroids, min_trips).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_csv(found.where("level IS NOT NULL"), f"{output}/trips.csv", single_file=False)
+        withheld = found.where("level IS NULL").agg(F.coalesce(F.sum("trip_count"), F.lit(0)).alias("withheld_trips"))
+        write_json(withheld, f"{output}/withheld.json")
+    finally:
+        found.unpersist()
+    return spark.read.option("header", "true").option("escape", '"').schema(RELEASE_SCHEMA).csv(f"{output}/trips.csv")
+
+
+def public_trip_release_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strictly cleaned trips as open data in which every row covers at least 10 trips."""
+    trips, centroids = tables.cleaned_trips(spark, data_dir, "strict"), zone_queries.centroids(spark, data_dir)
+    return release_trips(spark, trips, centroids, run_folder(spark, "release"))
+
+
+PUBLIC_TRIP_RELEASE_RUN_SQL = STRICT_CTE + """
+, ordered AS (SELECT *, row_number() OVER () AS pos FROM taxi_zones),
+centroids AS (
+  SELECT location_id, borough FROM ordered QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY pos DESC) = 1
+), placed AS (
+  SELECT t.*, coalesce(a.borough, 'Unknown') AS pb, coalesce(b.borough, 'Unknown') AS db,
+    date_trunc('hour', tpep_pickup_datetime) AS h, CAST(CAST(tpep_pickup_datetime AS DATE) AS TIMESTAMP) AS day
+  FROM (SELECT DISTINCT * FROM strict) t
+  LEFT JOIN centroids a ON a.location_id = PULocationID LEFT JOIN centroids b ON b.location_id = DOLocationID
+), one AS (SELECT *, count(*) OVER (PARTITION BY h, PULocationID, DOLocationID) AS n1 FROM placed),
+two AS (SELECT *, count(*) OVER (PARTITION BY h, pb, db) AS n2 FROM one WHERE n1 < 10),
+three AS (SELECT *, count(*) OVER (PARTITION BY day, pb, db) AS n3 FROM two WHERE n2 < 10)
+SELECT 'zone_hour' AS level, h AS period_start, pb AS pickup_borough, db AS dropoff_borough, PULocationID AS pickup_zone,
+  DOLocationID AS dropoff_zone, count(*) AS trip_count, avg(total_amount) AS avg_fare, avg(trip_distance) AS avg_distance
+FROM one WHERE n1 >= 10 GROUP BY ALL
+UNION ALL SELECT 'borough_hour', h, pb, db, NULL, NULL, count(*), avg(total_amount), avg(trip_distance)
+FROM two WHERE n2 >= 10 GROUP BY ALL
+UNION ALL SELECT 'borough_day', day, pb, db, NULL, NULL, count(*), avg(total_amount), avg(trip_distance)
+FROM three WHERE n3 >= 10 GROUP BY ALL
+"""

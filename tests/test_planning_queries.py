@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from taxilens.operators import demand, fares, outliers, placement, pooling
-from taxilens.plans import planning_queries, tables, zone_days
+from taxilens.plans import planning_queries, tables, zone_days, zone_queries
 from tests.compare import assert_same_rows, spark_result, sql_result
 from tests.conftest import duck
 
@@ -202,3 +202,22 @@ def test_outliers_keep_repeats_and_trips_stay_where_they_are(spark, sf001):
     assert outliers.fare_outliers(trips, outliers.route_fares(trips), 5.0).count() <= 2
     plan = planning_queries.route_fare_outliers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("min_trips", [1, 3, 10])
+def test_released_and_withheld_trips_add_up(spark, sf01, tmp_dir, min_trips):
+    strict = tables.cleaned_trips(spark, sf01, "strict")
+    rows = planning_queries.release_trips(spark, strict.union(strict), zone_queries.centroids(spark, sf01), tmp_dir, min_trips).collect()
+    withheld = spark.read.json(f"{tmp_dir}/withheld.json").first().withheld_trips
+    assert rows and min(r.trip_count for r in rows) >= min_trips
+    assert sum(r.trip_count for r in rows) + withheld == strict.distinct().count()
+
+
+def test_cabs_of_trips_that_meet_and_cross_hours(spark):
+    at = lambda h, m, us=0: datetime.datetime(2023, 1, 1, h, m, 0, us)
+    trips = [(at(9, 30), at(10, 0)), (at(10, 0), at(10, 30)), (at(10, 30), at(12, 15)), (at(10, 45, 5), at(10, 50))]
+    df = spark.createDataFrame(trips + trips[:1], "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz")
+    got = {tuple(r)[:3] for r in demand.cabs_in_use(df).collect()}
+    assert got == {(at(9, 0), 1, at(9, 30)), (at(10, 0), 2, at(10, 45, 5)), (at(11, 0), 1, at(11, 0)), (at(12, 0), 1, at(12, 0))}
+    hours = sum((d - p) / datetime.timedelta(hours=1) for p, d in trips)
+    assert demand.cabs_in_use(df).agg(F.sum("mean_cabs")).first()[0] == pytest.approx(hours)
