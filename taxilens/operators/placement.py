@@ -25,7 +25,8 @@ def _cube_side(max_miles: float) -> float:
     return 2 * math.sin(min(max_miles / EARTH_RADIUS_MILES, math.pi) / 2) / CUBES_PER_REACH
 
 
-def _on_sphere(latitude: Column, longitude: Column) -> list[Column]:
+def on_sphere(latitude: Column, longitude: Column) -> list[Column]:
+    """The three coordinates of a place on the unit sphere."""
     lat, lon = F.radians(latitude), F.radians(longitude)
     return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
 
@@ -42,7 +43,7 @@ def zone_index(zone_points: DataFrame, max_miles: float = 10.0) -> DataFrame:
     side, lat, lon = _cube_side(max_miles), F.col("lat"), F.col("lon")
     half_diagonal = side * math.sqrt(3) / 2 + SLACK
     reach = range(-CUBES_PER_REACH - 1, CUBES_PER_REACH + 2)
-    placed = zone_points.where(_is_point(lat, lon)).withColumn("at", F.array(*_on_sphere(lat, lon)))
+    placed = zone_points.where(_is_point(lat, lon)).withColumn("at", F.array(*on_sphere(lat, lon)))
     for axis in range(3):
         own = F.floor(F.col("at")[axis] / side)
         placed = placed.withColumn(f"c{axis}", F.explode(F.array(*[own + step for step in reach])))
@@ -74,7 +75,7 @@ def place_rides(rides: DataFrame, index: DataFrame, max_miles: float = 10.0) ->
     side, placed, columns = _cube_side(max_miles), rides, ["key"]
     for end in ("pickup", "dropoff"):
         lat, lon = F.col(f"{end}_latitude"), F.col(f"{end}_longitude")
-        cube = F.struct(*[F.floor(x / side).alias(f"c{axis}") for axis, x in enumerate(_on_sphere(lat, lon))])
+        cube = F.struct(*[F.floor(x / side).alias(f"c{axis}") for axis, x in enumerate(on_sphere(lat, lon))])
         found = index.select(F.col("cube").alias(f"{end}_cube"), F.col("zones").alias(f"{end}_zones"))
         placed = placed.withColumn("_cube", F.when(_is_point(lat, lon), cube))
         placed = placed.join(found, F.col("_cube") == F.col(f"{end}_cube"), "left").drop("_cube")

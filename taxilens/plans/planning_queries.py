@@ -1,4 +1,4 @@
-"""Fleet planning and revenue control: pooling, placing rides, forecasts, drill-down, fare checks and column profiles."""
+"""Fleet planning and revenue control: pooling, moving and placing cabs, forecasts, drill-down, fare checks and profiles."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.operators import demand, fares, outliers, placement, pooling, quality, zones
+from taxilens.operators import demand, drift, fares, outliers, placement, pooling, quality, rebalancing, stands, zones
 from taxilens.plans import tables, zone_queries
 from taxilens.plans.sql_base import STRICT_CTE
 from taxilens.schema import TRIP_COLUMNS, TRIP_SCHEMA
@@ -16,6 +16,7 @@ from taxilens.session import run_folder
 from taxilens.sources.sinks import write_csv, write_json, write_parquet
 
 FORECAST_ORIGIN = datetime.datetime(2023, 3, 25)
+WATCH_CUTOFF = datetime.datetime(2023, 2, 6)
 SELECTION_SCHEMA = "kind string, validation_rmse double, test_mae double, test_rmse double, test_r2 double, selected boolean"
 
 
@@ -116,6 +117,26 @@ def fare_model_selection_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_fare_model(spark, tables.rides(spark, data_dir), run_folder(spark, "fare-models"))
 
 
+def watch_fare_model(spark: SparkSession, rides: DataFrame, output: str, cutoff: datetime.datetime = WATCH_CUTOFF) -> DataFrame:
+    """Fit the fare model on rides before ``cutoff`` and check it on each later week.
+
+    Writes the model to ``output/model`` and one row per week, which is also returned, to ``output/weeks.parquet``.
+    """
+    weeks = drift.rides_by_week(rides, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fares.fit_fare_model(weeks.where("week_start IS NULL"))
+        model.write().overwrite().save(f"{output}/model")
+        found = drift.weekly_errors(model, weeks).join(drift.distance_shifts(weeks), "week_start")
+        return _stored(found, f"{output}/weeks.parquet")
+    finally:
+        weeks.unpersist()
+
+
+def fare_model_watch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the fare model and shift of the ride distances in each week from 6 February 2023 on."""
+    return watch_fare_model(spark, tables.rides(spark, data_dir), run_folder(spark, "fare-watch"))
+
+
 def trip_quality_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every trip column per pickup month, written as a table."""
     return _stored(quality.column_profile(tables.trips(spark, data_dir)), f"{run_folder(spark, 'quality')}/columns.parquet")
@@ -172,6 +193,24 @@ FROM ends GROUP BY location_id, hour
 """
 
 
+def cab_rebalancing_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spare cabs to send from zone to zone in each hour of the day, written as a table."""
+    balance, points = zone_hour_balance(spark, data_dir), zones.zone_mapping(zone_queries.centroids(spark, data_dir))
+    return _stored(rebalancing.rebalance_cabs(balance, points), f"{run_folder(spark, 'rebalancing')}/moves.parquet")
+
+
+def find_cab_stands(spark: SparkSession, rides: DataFrame, output: str, radius: float = 0.1, one_in: int = 500) -> DataFrame:
+    """Write rides per place, the crowded places and their stands under ``output``; return the last."""
+    places = _stored(stands.ride_places(rides), f"{output}/places.parquet")
+    crowded = _stored(stands.crowded_places(places, radius, one_in), f"{output}/crowded.parquet")
+    return _stored(stands.cab_stands(crowded, radius), f"{output}/stands.parquet")
+
+
+def cab_stand_discovery_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup places with at least one in 500 rides within a tenth of a mile, grouped into stands."""
+    return find_cab_stands(spark, tables.rides(spark, data_dir), run_folder(spark, "stands"))
+
+
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips over their route's mean total by more than three standard deviations."""
     trips = tables.cleaned_trips(spark, data_dir, "strict")

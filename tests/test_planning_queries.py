@@ -7,12 +7,15 @@ import itertools
 import math
 import os
 import random
+from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from taxilens.operators import demand, fares, outliers, placement, pooling
+from taxilens.operators import demand, drift, fares, outliers, placement, pooling, rebalancing, zones
 from taxilens.plans import planning_queries, tables, zone_days, zone_queries
 from tests.compare import assert_same_rows, spark_result, sql_result
 from tests.conftest import duck
@@ -221,3 +224,107 @@ def test_cabs_of_trips_that_meet_and_cross_hours(spark):
     assert got == {(at(9, 0), 1, at(9, 30)), (at(10, 0), 2, at(10, 45, 5)), (at(11, 0), 1, at(11, 0)), (at(12, 0), 1, at(12, 0))}
     hours = sum((d - p) / datetime.timedelta(hours=1) for p, d in trips)
     assert demand.cabs_in_use(df).agg(F.sum("mean_cabs")).first()[0] == pytest.approx(hours)
+
+
+# ---- moving cabs, stands, model watch -----------------------------------------
+
+def least_total(spare: list[int], lacking: list[int], cost) -> float:
+    """The fewest miles at which as many cabs as possible move, by trying every assignment of single cabs."""
+    giving = [i for i, n in enumerate(spare) for _ in range(n)]
+    taking = [j for j, n in enumerate(lacking) for _ in range(n)]
+    if len(giving) > len(taking):
+        return min(sum(cost[i][j] for i, j in zip(chosen, taking)) for chosen in itertools.permutations(giving, len(taking)))
+    return min(sum(cost[i][j] for i, j in zip(giving, chosen)) for chosen in itertools.permutations(taking, len(giving)))
+
+
+def test_moved_cabs_take_the_fewest_miles():
+    rng = np.random.default_rng(4)
+    for _ in range(150):
+        spare, lacking = rng.integers(1, 4, rng.integers(1, 4)), rng.integers(1, 4, rng.integers(1, 4))
+        cost = rng.integers(0, 9, (len(spare), len(lacking))) + rng.choice([0, 0.5])
+        cabs = rebalancing.fewest_miles(spare, lacking, cost)
+        assert cabs.min() >= 0 and (cabs.sum(1) <= spare).all() and (cabs.sum(0) <= lacking).all()
+        assert cabs.sum() == min(spare.sum(), lacking.sum())
+        assert (cabs * cost).sum() == pytest.approx(least_total(list(spare), list(lacking), cost))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd_dir"])
+def test_every_hour_moves_as_many_cabs_as_it_can(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    points = {r.location_id: (r.lat, r.lon) for r in zones.zone_mapping(zone_queries.centroids(spark, data_dir)).collect()}
+    net = {(r.hour, r.location_id): r.net_arrivals for r in planning_queries.zone_hour_balance(spark, data_dir).collect() if r.location_id in points}
+    sent, got = Counter(), Counter()
+    for r in planning_queries.cab_rebalancing_run(spark, data_dir).collect():
+        assert r.cabs > 0 and r.miles == pytest.approx(miles(points[r.from_zone], points[r.to_zone]), abs=1e-6)
+        sent[r.hour, r.from_zone] += r.cabs
+        got[r.hour, r.to_zone] += r.cabs
+    assert all(n <= net[key] for key, n in sent.items()) and all(n <= -net[key] for key, n in got.items())
+    for hour in range(24):
+        balances = [n for (h, _), n in net.items() if h == hour]
+        possible = min(sum(n for n in balances if n > 0), -sum(n for n in balances if n < 0))
+        assert sum(n for (h, _), n in sent.items() if h == hour) == possible
+
+
+def brute_force_stands(coordinates, radius: float, one_in: int) -> dict:
+    known = [p for p in coordinates if None not in p and abs(p[0]) <= 90 and abs(p[1]) <= 180 and p != (0, 0)]
+    rounded = lambda x: float(Decimal(repr(x)).quantize(Decimal("0.0001"), ROUND_HALF_UP))
+    counts = Counter((rounded(a), rounded(b)) for a, b in known)
+    places, n = np.array(list(counts)), np.array(list(counts.values()))
+    close = rebalancing.miles_between(places, places) <= radius
+    nearby = close @ n
+    crowded, stand = np.flatnonzero(nearby * one_in >= len(known)), {}
+    best_first = sorted(crowded, key=lambda i: (-nearby[i], *places[i]))
+    for start in best_first:
+        queue = [] if start in stand else [start]
+        while queue:
+            if (i := queue.pop()) not in stand:
+                stand[i] = start
+                queue += [j for j in crowded if close[i, j] and j not in stand]
+    return {tuple(places[i]): (n[i], nearby[i], *places[stand[i]]) for i in crowded}
+
+
+RIDE_PLACES = "pickup_latitude double, pickup_longitude double"
+
+
+def assert_stands(spark, rides, output, radius, one_in):
+    found = planning_queries.find_cab_stands(spark, rides, output, radius, one_in).collect()
+    want = brute_force_stands([tuple(r) for r in rides.select("pickup_latitude", "pickup_longitude").collect()], radius, one_in)
+    assert want and len(found) == len(want) and {tuple(r)[:2]: tuple(r)[2:] for r in found} == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "sf01", "odd_dir"])
+def test_stands_equal_brute_force(spark, request, tmp_dir, folder):
+    assert_stands(spark, tables.rides(spark, request.getfixturevalue(folder)), tmp_dir, 0.1, 500)
+
+
+def test_stands_at_the_pole_and_the_date_line(spark, tmp_dir):
+    random.seed(8)
+    bases = [(40.7, -74.0), (89.999, 10.0), (-17.0, 180.0), (-17.0, -180.0), (0.0, 0.0)]
+    rows = [(max(-90.0, min(90.0, a + random.gauss(0, 0.004))), max(-180.0, min(180.0, b + random.gauss(0, 0.004)))) for a, b in bases for _ in range(150)]
+    rows += [(0.0, 0.0)] * 500 + [(None, 1.0), (91.0, 1.0), (-74.0, 400.0), (40.70005, -73.99995)]
+    assert_stands(spark, spark.createDataFrame(rows, RIDE_PLACES), tmp_dir, 0.15, 60)
+    assert planning_queries.find_cab_stands(spark, spark.createDataFrame([], RIDE_PLACES), f"{tmp_dir}/none").collect() == []
+
+
+def test_model_watch(spark, sf01, tmp_dir):
+    rides, cutoff = tables.rides(spark, sf01), planning_queries.WATCH_CUTOFF
+    rows = {r.week_start: r for r in planning_queries.watch_fare_model(spark, rides, f"{tmp_dir}/a").collect()}
+    weeks = {}
+    for r in drift.rides_by_week(rides, cutoff).collect():
+        weeks.setdefault(r.week_start, []).append((r.distance_miles, r.fare_amount))
+    learnt = np.array(weeks.pop(None))
+    assert rows.keys() == weeks.keys() and all(day.weekday() == 0 for day in rows)
+    for day, later in weeks.items():
+        later = np.array(later)
+        every = np.concatenate((learnt[:, 0], later[:, 0]))
+        shares = [np.searchsorted(np.sort(x[:, 0]), every, "right") / len(x) for x in (learnt, later)]
+        assert rows[day].ride_count == len(later)
+        assert rows[day].baseline_mae == pytest.approx(np.abs(later[:, 1] - learnt[:, 1].mean()).mean())
+        assert rows[day].distance_shift == pytest.approx(np.abs(shares[0] - shares[1]).max())
+    assert sum(r.mae * r.ride_count for r in rows.values()) < sum(r.baseline_mae * r.ride_count for r in rows.values())
+
+    # Fares of one later week change that week alone.
+    changed = F.to_date("pickup_datetime").between("2023-02-13", "2023-02-19")
+    other = rides.withColumn("fare_amount", F.when(changed, F.lit(500.0)).otherwise(F.col("fare_amount")))
+    for r in planning_queries.watch_fare_model(spark, other, f"{tmp_dir}/b").collect():
+        assert (r.mae == pytest.approx(rows[r.week_start].mae)) == (r.week_start != datetime.date(2023, 2, 13))
