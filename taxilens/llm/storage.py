@@ -22,7 +22,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, size: str) -> DataFrame:
+def join_totals(rows: DataFrame, totals: DataFrame, key: str | list[str], size: str) -> DataFrame:
     """``rows`` joined with one row of ``totals`` per ``key``; ``size`` is the number of rows that have the key.
 
     Keys with more rows than an average task are sent to the rows instead of gathering these in one task. There are

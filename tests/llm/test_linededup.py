@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+
 from taxilens.llm import linededup
 from tests.llm.rows import documents, odd_texts
 
@@ -42,6 +44,21 @@ def test_every_run_is_found(spark):
         assert rows[n].n_removed == len(gone)
 
 
+def test_shared_runs_share_a_fingerprint():
+    """Runs as long as a window have one in common, and from it the match extends to the window's reach both ways."""
+    draw = np.random.default_rng(4)
+    reach = linededup.WINDOW
+    for _ in range(200):
+        run = draw.integers(1, 1 << 63, draw.integers(reach + 1, 12), dtype=np.uint64)
+        one, two = (np.concatenate((draw.integers(1, 1 << 63, n, dtype=np.uint64), run, draw.integers(1, 1 << 63, 3, dtype=np.uint64))) for n in (2, 7))
+        (at, marks), (first_at, firsts) = linededup.fingerprints(one), linededup.fingerprints(two)
+        shared = [(a, first_at[list(firsts).index(m)]) for a, m in zip(at, marks) if m in firsts]
+        padded = np.concatenate((np.zeros(reach, np.uint64), two, np.zeros(reach + 2, np.uint64)))
+        around = np.array([padded[b : b + 2 * reach + 2] for _, b in shared])
+        starts, ends = linededup.extend_matches(one, np.array([a for a, _ in shared]), around)
+        assert {i for a, b in zip(starts, ends) for i in range(a, b)} == set(range(2, 2 + len(run)))
+
+
 def test_passages_of_two_lines_go(spark):
     """Whatever their neighbours hash to, and also next to a long line."""
     half = [" ".join(f"{side}{i}" for i in range(30)) for side in "ab"]
