@@ -16,6 +16,12 @@ def without_spaces(text: str) -> Column:
     return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", "")
 
 
+def _with_partner(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The ``rows`` whose ``key`` others have too."""
+    shared = cut_lineage(rows.groupBy(key).agg(F.count("*").alias("n")).filter("n > 1"))
+    return cut_lineage(join_totals(rows, shared, key, "n").drop("n"))
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group rows whose texts differ in white space at most.
 
@@ -32,10 +38,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("id"), F.length(text).alias("size"), F.xxhash64(F.substring(text, 1, PREFIX_CHARS)).alias("head")
     )
     rows = cut_lineage(rows)
-    sizes = rows.groupBy("size").count().filter("count > 1").select("size")
-    same_size = rows.join(sizes, "size", "left_semi")
-    heads = same_size.groupBy("size", "head").count().filter("count > 1").select("size", "head")
-    suspects = same_size.join(heads, ["size", "head"], "left_semi").select("id")
+    suspects = _with_partner(_with_partner(rows, ["size"]), ["size", "head"]).select("id")
 
     read = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")).join(suspects, "id", "left_semi")
     full = read.select(

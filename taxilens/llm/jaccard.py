@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm.components import connected_components
-from taxilens.llm.storage import cut_lineage, stored
+from taxilens.llm.storage import cut_lineage, join_totals, stored
 from taxilens.llm.words import hash_words, mix, shingle_set
 
 #: 64-bit words of the bit sketch that filters candidate pairs.
@@ -169,10 +169,11 @@ def near_duplicates(
     second = second.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     more = _verified(second, docs, shingle, percent)
 
-    equal = filled.groupBy("n", "same").agg(F.min("id").alias("node"))
+    equal = filled.groupBy("n", "same").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     found = connected_components(links.union(more)).select(F.col("id").alias("node"), "component")
-    of = filled.select("id", "n", "same").join(equal, ["n", "same"]).join(found, "node", "left")
-    of = of.select(F.col("id").alias("_id"), F.coalesce("component", "node").alias("component"))
+    # Groups are found per distinct set, and sets with many copies are sent to these.
+    equal = cut_lineage(equal.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    of = join_totals(filled.select("id", "n", "same"), equal, ["n", "same"], "copies").select(F.col("id").alias("_id"), "component")
     return marked.select("id", "n").join(of, F.col("id") == F.col("_id"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
