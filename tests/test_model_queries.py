@@ -6,6 +6,7 @@ import math
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -107,6 +108,43 @@ def test_fare_models_beat_the_mean(spark, sf01, kind):
     assert preds.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
 
 
+def feature_rows(spark, copies):
+    """Made-up rides of 20 distances on five weekdays, with noisy fares."""
+    rides = spark.range(20 * copies).select(
+        F.col("id").cast("string").alias("key"),
+        (F.col("id") % 20 + 1.0).alias("distance_miles"),
+        F.lit(1).alias("pickup_hour"),
+        (F.floor(F.col("id") / 20) % 5 + 2).cast("int").alias("pickup_dayofweek"),
+        F.lit(1).alias("passenger_count"),
+        (F.pow(F.col("id") % 20, 2) + F.pmod(F.hash("id"), F.lit(100)) / 10 + 1).alias("fare_amount"),
+    )
+    weekend = F.col("pickup_dayofweek").isin(1, 7).cast("int")
+    miles = F.col("distance_miles")
+    return rides.select("*", weekend.alias("is_weekend"), miles.alias("distance_x_hour"),
+                        (miles * weekend).alias("distance_x_weekend"), miles.alias("distance_x_passengers"))
+
+
+def test_trees_learn_the_same_from_groups_of_rides(spark, monkeypatch, tmp_dir):
+    rides = feature_rows(spark, 70).cache()
+    wanted = [("gradient_boosting", {"maxIter": 5}), ("random_forest", {})]
+    single = fares.fit_fare_models(rides, wanted)
+    monkeypatch.setattr(fares, "MOST_SINGLE_RIDES", 100)
+    grouped = fares.fit_fare_models(rides, wanted)
+    boosted = [{r.key: r.prediction for r in fares.predict_fares(m[0], rides).collect()} for m in (single, grouped)]
+    assert boosted[1] == pytest.approx(boosted[0])
+    forests = [fares.regression_metrics(fares.predict_fares(m[1], rides)).first().rmse for m in (single, grouped)]
+    assert forests[1] < 1.2 * forests[0]
+    grouped[0].write().save(f"{tmp_dir}/model")
+    again = fares.predict_fares(PipelineModel.load(f"{tmp_dir}/model"), rides)
+    assert {r.key: r.prediction for r in again.collect()} == boosted[1]
+
+
+def test_more_rides_make_no_more_rows_to_learn_from(spark):
+    for copies in (700, 2800):
+        _, groups = fares.group_rides(feature_rows(spark, copies))
+        assert (groups.count(), groups.agg(F.sum("ride_count")).first()[0]) == (800, 20 * copies)
+
+
 def test_split_share_is_about_a_fifth(spark, sf01):
     split = fares.train_test_split(tables.rides(spark, sf01))
     n = split.count()
