dashboard_bundle_load: cluster the trips from the copy the run already keeps

Symptom: The analysis behind dashboard_bundle_load stored its cleaned trips, then copied their features into a second store before clustering them.
Evidence: On 2 million trips the run's plans held 24 reads of stored rows, one stage only built the second copy, and the largest executor peaked at 1382 MB.
Fix: Clustering reads trips that the caller has persisted as they are; trips that are not persisted still get their feature copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 716 -> 490 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.60 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4374 -> 2151 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 79.85 -> 87.73 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 520 -> 593 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 7.58 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -182,16 +182,19 @@ def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str]
     """Cleaned trips with ``prediction`` 0..k-1, clusters numbered by ascending mean total.
 
     Returns the three raw features, any ``keep`` columns and ``prediction``.
-    Only the feature arrays are persisted for the fitting passes (not the
-    kept columns), and they are released once the final assignment is
-    planned.
+    The fitting passes read persisted ``trips`` as they are. Of other trips,
+    only the feature arrays are persisted for these passes (not the kept
+    columns), and they are released once the final assignment is planned.
     """
     keep = [c for c in (keep or []) if c not in FEATURES]
     features = assemble_features(trips, keep)
     if moments is None:
         # Callers that already aggregated the trips pass them in and save a pass.
         moments, _ = feature_stats(features)
-    scaled = scale_features(features.select("features"), moments).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scale_features(features.select("features"), moments)
+    held = trips.storageLevel.useMemory or trips.storageLevel.useDisk
+    if not held:
+        scaled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = fit_centres(scaled, k, seed)
         # The returned plan re-derives the scaled rows from the input, so it
@@ -201,7 +204,8 @@ def cluster_trips(trips: DataFrame, k: int = 3, seed: int = 42, keep: list[str]
             *[F.col("features")[j].alias(name) for j, name in enumerate(FEATURES)], *keep, "prediction"
         )
     finally:
-        scaled.unpersist()
+        if not held:
+            scaled.unpersist()
 
 
 def cluster_stats(clustered: DataFrame) -> DataFrame:

@@ -95,6 +95,22 @@ def test_clusters_of_few_or_equal_rows(spark):
     assert clustering.cluster_trips(one.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("persisted", [True, False])
+def test_trips_are_persisted_once_for_clustering(spark, monkeypatch, persisted):
+    columns = "trip_distance double, trip_duration_minutes double, total_amount double"
+    few = [(i % 7 * 1.5, i % 11 * 3.0, i % 5 * 10.0 + i) for i in range(40)]
+    trips = spark.createDataFrame(few * 2, columns)
+    expected = sorted(clustering.cluster_trips(trips).collect())
+    if persisted:
+        trips.persist()
+    copies, fit = [], clustering.fit_centres
+    monkeypatch.setattr(clustering, "fit_centres",
+                        lambda scaled, *rest: copies.append(scaled.storageLevel.useMemory) or fit(scaled, *rest))
+    assert sorted(clustering.cluster_trips(trips).collect()) == expected
+    assert copies == [not persisted] and trips.storageLevel.useMemory == persisted
+    trips.unpersist()
+
+
 @pytest.mark.parametrize("kind", ["linear", "random_forest", "gradient_boosting"])
 def test_fare_models_beat_the_mean(spark, sf01, kind):
     feats = fares.train_test_split(fares.trainable(fares.fare_features(tables.rides(spark, sf01))))
