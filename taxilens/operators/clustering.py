overview_kpis: compile the distance arithmetic of the clustering passes

Symptom: For overview_kpis, summarising the trips for the first cluster centres cost as much CPU time as all grouped trip summaries together.
Evidence: On 2 million trips that stage took 10 s of task time (5 s CPU). It rounded three numbers a trip through decimal numbers, and the next passes sorted distances with a function that Spark interprets row by row.
Fix: Round with rint and sort with sort_array, which Spark compiles; the nearest centre and the margin of a trip now come from one function.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 462 -> 517 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.60 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4267 -> 2020 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 79.85 -> 87.73 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 802 -> 451 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 7.58 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -103,7 +103,7 @@ def starting_centres(scaled: DataFrame, k: int, seed: int) -> np.ndarray | None:
     is returned. A vector repeated many times only makes its cell heavier.
     """
     v = F.col("scaled_features")
-    cells = [F.round(F.asinh(v[j]) * CELLS_PER_UNIT).cast("int") for j in range(len(FEATURES))]
+    cells = [F.rint(F.asinh(v[j]) * CELLS_PER_UNIT).cast("int") for j in range(len(FEATURES))]
     found = scaled.groupBy(*cells).agg(F.count(F.lit(1)), *[F.avg(v[j]) for j in range(len(FEATURES))]).collect()
     if not found:
         return None
@@ -127,6 +127,17 @@ def starting_centres(scaled: DataFrame, k: int, seed: int) -> np.ndarray | None:
     return np.array(min(fits)[1])
 
 
+def with_margins(scaled: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Scaled rows with their nearest centre ``at`` and ``margin``, how much farther away the second nearest is."""
+    v = F.col("scaled_features")
+    apart = F.sort_array(F.array(*[F.sqrt(sum(F.pow(v[j] - float(x), 2) for j, x in enumerate(c))) for c in centres]))
+    return scaled.select(
+        "scaled_features",
+        nearest_centre("scaled_features", centres).alias("at"),
+        (apart[1] - apart[0] if len(centres) > 1 else F.lit(float("inf"))).alias("margin"),
+    )
+
+
 def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42) -> list[list[float]]:
     """k-means centres in scaled space, by ascending mean of the last feature (the total); empty clusters come last.
 
@@ -140,12 +151,7 @@ def fit_centres(scaled: DataFrame, k: int = 3, seed: int = 42) -> list[list[floa
         return [[0.0] * len(FEATURES) for _ in range(k)]
     width, v = len(FEATURES), F.col("scaled_features")
     for _ in range(MOST_PASSES):
-        apart = F.array_sort(F.array(*[F.sqrt(sum(F.pow(v[j] - float(c[j]), 2) for j in range(width))) for c in centres]))
-        placed = scaled.select(
-            "scaled_features",
-            nearest_centre("scaled_features", centres.tolist()).alias("at"),
-            (apart[1] - apart[0] if k > 1 else F.lit(float("inf"))).alias("margin"),
-        )
+        placed = with_margins(scaled, centres.tolist())
         # A centre that moves by x changes a row's distance by x at most, so a row may change if its margin is up to 2 x.
         steps = [4.0 * 2.0**-i for i in range(40)]
         counts = [F.count_if(F.col("margin") <= 2 * step).alias(f"near{i}") for i, step in enumerate(steps)]

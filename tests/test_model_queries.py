@@ -111,6 +111,17 @@ def test_trips_are_persisted_once_for_clustering(spark, monkeypatch, persisted):
     trips.unpersist()
 
 
+def test_margins_are_exact_and_compiled(spark):
+    rows = [([0.0, 0.0, 0.0],), ([3.0, 4.0, 0.0],), ([float("nan"), 0.0, 0.0],), ([None, 0.0, 0.0],)]
+    scaled = spark.createDataFrame(rows, "scaled_features array<double>")
+    placed = clustering.with_margins(scaled, [[0.0, 0.0, 0.0], [3.0, 4.0, 0.0], [30.0, 40.0, 0.0]])
+    near, far, nan, unknown = placed.collect()
+    assert (near["at"], near["margin"], far["at"], far["margin"]) == (0, 5.0, 1, 5.0)
+    assert math.isnan(nan["margin"]) and unknown["margin"] is None
+    # An operator that Spark compiles is marked with a star.
+    assert "*(1) Project" in placed._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("kind", ["linear", "random_forest", "gradient_boosting"])
 def test_fare_models_beat_the_mean(spark, sf01, kind):
     feats = fares.train_test_split(fares.trainable(fares.fare_features(tables.rides(spark, sf01))))
