dashboard_bundle_load: count each loaded result table once

Symptom: dashboard_bundle_load counted every result table to see that it can be read, then read all tables again to list their row counts.
Evidence: On 200,000 trips the run's plans held 53 Parquet scans and 40 exchanges for 8 result rows.
Fix: load_bundle keeps the counts it has taken, and bundle_counts lists them. A plain dict of tables is still counted by reading it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 716 -> 490 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.60 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4374 -> 2151 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 79.85 -> 87.73 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 520 -> 593 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 7.58 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,14 +46,21 @@ def result_report(tables: Sequence[NamedTable], sample: int = 3) -> DataFrame:
     return out
 
 
-def table_counts(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """``table_name``, ``row_count``, ``column_count`` per named table."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
+def table_counts(tables: Sequence[tuple[str, DataFrame]], row_counts: Mapping[str, int] | None = None) -> DataFrame:
+    """``table_name``, ``row_count``, ``column_count`` per named table.
+
+    Tables whose rows are already known from ``row_counts`` are not read.
+    """
+    known = row_counts or {}
+    parts = []
+    for name, df in tables:
+        if name in known:
+            counted = df.sparkSession.range(0, 1, 1, 1).select(F.lit(known[name]).cast("bigint").alias("row_count"))
+        else:
+            counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+        parts.append(counted.select(
             F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count")
-        )
-        for name, df in tables
-    ]
+        ))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

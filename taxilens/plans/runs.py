@@ -279,13 +279,21 @@ def write_zone_mapping(mapping: DataFrame, path: str) -> None:
     zones.zone_mapping_json(mapping).coalesce(1).write.mode("overwrite").text(path)
 
 
-def load_bundle(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], list[str]]:
+class Bundle(dict[str, DataFrame]):
+    """Loaded result tables by name; ``row_counts`` has the rows that each held when it was loaded."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.row_counts: dict[str, int] = {}
+
+
+def load_bundle(spark: SparkSession, folder: str) -> tuple[Bundle, list[str]]:
     """Every readable result table (``*.parquet`` or ``*.csv`` entry) of ``folder``.
 
     An entry that cannot be read is skipped and reported in the returned
     warnings instead of failing the load.
     """
-    bundle: dict[str, DataFrame] = {}
+    bundle = Bundle()
     warnings: list[str] = []
     for entry in list_entries(spark, folder):
         lower = entry.lower()
@@ -294,19 +302,19 @@ def load_bundle(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame],
         name = entry.rsplit(".", 1)[0]
         try:
             df = read_any(spark, f"{folder.rstrip('/')}/{entry}")
-            df.count()
+            row_count = df.count()
         except Exception as exc:  # an unreadable result file is skipped, not fatal
             message = f"skipped {entry}: {type(exc).__name__}"
             log.warning(message)
             warnings.append(message)
             continue
-        bundle[name] = df
+        bundle[name], bundle.row_counts[name] = df, row_count
     return bundle, warnings
 
 
 def bundle_counts(bundle: dict[str, DataFrame]) -> DataFrame:
-    """``table_name``, ``row_count``, ``column_count`` per loaded table."""
-    return table_counts(sorted(bundle.items()))
+    """``table_name``, ``row_count``, ``column_count`` per loaded table; rows counted on loading are not counted again."""
+    return table_counts(sorted(bundle.items()), bundle.row_counts if isinstance(bundle, Bundle) else None)
 
 
 def train_fare_model(spark: SparkSession, rides: DataFrame, model_dir: str, kind: str = "random_forest",

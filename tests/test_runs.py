@@ -63,6 +63,18 @@ def test_bundle_skips_unreadable_files(spark, sf001, tmp_dir):
     assert any("broken.parquet" in w for w in warnings)
 
 
+def test_loaded_tables_are_counted_once(spark, tmp_dir):
+    rows = spark.createDataFrame([(1, None), (1, None), (None, "x")], "a int, b string")
+    rows.write.parquet(f"{tmp_dir}/some.parquet")
+    rows.limit(0).write.parquet(f"{tmp_dir}/none.parquet")
+    bundle, _ = runs.load_bundle(spark, tmp_dir)
+    counts = runs.bundle_counts(bundle)
+    assert [tuple(r) for r in counts.collect()] == [("none", 0, 2), ("some", 3, 2)]
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()
+    again = runs.bundle_counts(dict(bundle))
+    assert again.collect() == counts.collect() and again.dtypes == counts.dtypes
+
+
 def test_compact_run_skips_summaries_without_columns(spark, sf001, tmp_dir):
     narrow = spark.read.parquet(tables.table_path(sf001, "trip_samples")).drop("passenger_count")
     source = os.path.join(tmp_dir, "extract.parquet")
